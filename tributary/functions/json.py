@@ -15,8 +15,10 @@ member values.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -111,6 +113,10 @@ def scalar_text(m: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Exact member text (Arrow-batched Python helper)
 
+# Ship this module's helpers to Python workers by value, so executors need no
+# installed copy of the package to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class _Number(str):
     """A JSON number kept exactly as written."""
@@ -120,7 +126,8 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-_DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse_constant)
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse_constant)
 
 
 def _compact(v) -> str:
@@ -149,19 +156,19 @@ def _text_of(v):
     return _compact(v)
 
 
-def _decode_object(text):
+def _decode_object(text, decoder):
     if text is None:
         return None
     try:
-        obj, _ = _DECODER.raw_decode(text.lstrip(JSON_SPACE))
+        obj, _ = decoder.raw_decode(text.lstrip(JSON_SPACE))
     except (ValueError, RecursionError):
         return None
     return obj if isinstance(obj, dict) else None
 
 
-def member_texts_of(text, names):
+def member_texts_of(text, names, decoder=None):
     """Pure-Python form of :func:`member_texts` for one message (used by tests too)."""
-    obj = _decode_object(text)
+    obj = _decode_object(text, decoder or _decoder())
     out = {}
     for n in names:
         m = obj.get(n) if obj is not None else None
@@ -190,7 +197,8 @@ def member_texts(text: Column, *names: str) -> Column:
 
     @pandas_udf(schema)
     def _texts(values: pd.Series) -> pd.DataFrame:
-        rows = [member_texts_of(t, names) for t in values]
+        decoder = _decoder()
+        rows = [member_texts_of(t, names, decoder) for t in values]
         return pd.DataFrame(rows, columns=[f.name for f in fields])
 
     return _texts(text)

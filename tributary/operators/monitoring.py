@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.json import json_type
+from tributary.workspace import materialize
 from tributary.functions.ordered import bottom_k, next_value, previous_value, running_max
 from tributary.functions.text import utc_day, utc_hour, utf8_text
 from tributary.sources.topics import POSITION
@@ -137,7 +138,7 @@ def dedup_changes(parsed: DataFrame) -> DataFrame:
 
 def offset_gap_report(topic: DataFrame) -> DataFrame:
     """Missing offset ranges inside each topic partition, scanned in offset buckets."""
-    pos = topic.select(*POSITION).dropDuplicates(POSITION)
+    pos = materialize(topic.select(*POSITION).dropDuplicates(POSITION))
     bucket = F.floor(F.col("offset") / OFFSET_BUCKET)
     nxt = next_value(pos, ["partition"], ["offset"], bucket, F.col("offset"), "next_offset")
     gaps = nxt.where(F.col("next_offset") > F.col("offset") + 1)
@@ -151,7 +152,7 @@ def offset_gap_report(topic: DataFrame) -> DataFrame:
 
 def late_changes(parsed: DataFrame, allowance_s: int = 600) -> DataFrame:
     """Records whose ``ts`` is more than ``allowance_s`` behind the largest earlier ``ts`` of their partition."""
-    rows = parsed.where(F.col("ts").isNotNull()).select("partition", "offset", "table", "ts")
+    rows = materialize(parsed.where(F.col("ts").isNotNull()).select("partition", "offset", "table", "ts"))
     bucket = F.floor(F.col("offset") / OFFSET_BUCKET)
     scanned = running_max(rows, ["partition"], ["offset"], bucket, F.col("ts"), "max_before", inclusive=False)
     return scanned.where(F.col("ts") < F.col("max_before") - allowance_s).select(
@@ -239,11 +240,15 @@ def key_change_sessions(parsed: DataFrame, gap_s: int = 1800) -> DataFrame:
     rows = parsed.where(F.col("table").isNotNull() & F.col("ts").isNotNull()).select(
         F.coalesce("database", F.lit("")).alias("db_key"), "database", "table", id_json(parsed).alias("id_text"), "ts"
     ).where(F.col("id_text").isNotNull())
-    per_second = rows.groupBy("db_key", "database", "table", "id_text", "ts").agg(F.count(F.lit(1)).alias("n"))
+    per_second = materialize(
+        rows.groupBy("db_key", "database", "table", "id_text", "ts").agg(F.count(F.lit(1)).alias("n"))
+    )
     scan_keys = ["db_key", "table", "id_text"]
     day = F.floor(F.col("ts") / 86400)
     p = previous_value(per_second, scan_keys, ["ts"], day, F.col("ts"), "prev_ts")
-    p = p.withColumn("start_ts", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_s), F.col("ts")))
+    p = materialize(
+        p.withColumn("start_ts", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_s), F.col("ts")))
+    )
     s = running_max(p, scan_keys, ["ts"], day, F.col("start_ts"), "session_start", inclusive=True)
     return s.groupBy(*keys, "session_start").agg(
         F.max("ts").alias("session_end"), F.sum("n").alias("changes")

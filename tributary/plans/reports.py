@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary import workspace
-from tributary.functions.joins import broadcast_if_small
+from tributary.functions.joins import broadcast_if_small, materialize_small
 from tributary.functions.json import json_object, object_member, string_member
 from tributary.operators.hierarchy import flatten_paths
 from tributary.operators import changes as C
@@ -50,11 +50,11 @@ def _changes(spark, root):
 
 
 def _rules(spark, root):
-    return R.current_rules(_topic(spark, root, "rule_feed"))
+    return materialize_small(R.current_rules(_topic(spark, root, "rule_feed")))
 
 
 def _versions(spark, root):
-    return R.rule_validity_intervals(_topic(spark, root, "rule_feed"))
+    return materialize_small(R.rule_validity_intervals(_topic(spark, root, "rule_feed")))
 
 
 # ---------------------------------------------------------------------------
@@ -223,7 +223,8 @@ def dim_history_versions(spark, root):
 
 def dim_tables_from_changes(spark, root):
     feed = _topic(spark, root, "rule_feed")
-    return DIM.dim_tables_from_changes(_changes(spark, root), R.rule_validity_intervals(feed), R.table_columns(R.accepted_sets(feed)))
+    columns = materialize_small(R.table_columns(R.accepted_sets(feed)))
+    return DIM.dim_tables_from_changes(_changes(spark, root), _versions(spark, root), columns)
 
 
 def _product_cells(spark, root):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tributary.functions.joins import broadcast_if_small, materialize_small
 from tributary.functions.text import utf8_text
 from tributary.operators import changes as C
 from tributary.operators import debezium as D
@@ -141,7 +142,7 @@ def run_upsert_dimensions(spark: SparkSession, source: str, rules: DataFrame, si
                           available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert each micro-batch's latest routed row per dimension key into ``sink``."""
     stream = read_topic_stream(spark, source, max_files_per_trigger)
-    fixed = rules.cache()
+    fixed = materialize_small(rules)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         latest = DIM.latest_per_key(RT.routed_accepted(C.changes(df), fixed))
@@ -155,7 +156,7 @@ def upsert_dimensions_output(spark: SparkSession, sink: str, rules: DataFrame) -
     batches = spark.read.parquet(sink)
     win = DIM.latest_per_key(batches.select(*DIM.DIM_KEY, "timestamp", "partition", "offset", "table", "kept"))
     r = rules.select(F.col("source_table").alias("rule_table"), F.col("sink_table").alias("rule_sink"), "columns")
-    joined = win.join(F.broadcast(r), (win["table"] == r["rule_table"]) & (win["sink_table"] == r["rule_sink"]))
+    joined = win.join(broadcast_if_small(r), (win["table"] == r["rule_table"]) & (win["sink_table"] == r["rule_sink"]))
     return DIM.explode_columns(joined)
 
 

@@ -37,3 +37,14 @@ def work_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one run of one job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared work folder and cut its lineage.
+
+    Used before a plan reads the same intermediate result several times (the
+    two passes of a bucketed scan), so the upstream parse and shuffle run once,
+    and a lost executor recomputes from the written files, not from the source.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

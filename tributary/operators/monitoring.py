@@ -279,3 +279,22 @@ def routing_coverage_by_rule_version(routed_as_of: DataFrame, versions: DataFram
         F.coalesce(agg["keys"], F.lit(0)).alias("keys"),
     )
 
+
+
+# Reference SQL (DuckDB) over the landed change_topic: missing offset ranges per partition.
+OFFSET_GAP_REPORT_SQL = """
+WITH pos AS (SELECT DISTINCT "partition", "offset" FROM change_topic),
+nxt AS (SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS next_offset FROM pos)
+SELECT "partition", "offset" + 1 AS gap_start, next_offset - 1 AS gap_end, next_offset - "offset" - 1 AS missing
+FROM nxt WHERE next_offset > "offset" + 1
+"""
+
+# Reference SQL (DuckDB): the ten keys with the most distinct records.
+HOT_KEYS_TOP_K_SQL = """
+WITH recs AS (SELECT DISTINCT "partition", "offset", key FROM change_topic WHERE key IS NOT NULL),
+c AS (SELECT key, count(*) AS records FROM recs GROUP BY key),
+t AS (SELECT sum(records) AS n FROM c)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, key ASC) AS INTEGER) AS rank, decode(key) AS key_text,
+       records, records / n AS share
+FROM c, t ORDER BY records DESC, key ASC LIMIT 10
+"""

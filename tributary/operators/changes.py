@@ -66,9 +66,9 @@ def changes(topic: DataFrame, dedup: bool = True) -> DataFrame:
     Columns: the record position and ``timestamp``, ``key``, ``value`` (bytes)
     and ``text``; envelope members ``database, table, type, ts, xid,
     is_commit``; ``data`` and ``old`` as ``MAP<STRING, VARIANT>`` (null unless
-    an object) for structural work; and ``data_text``/``old_text``
-    (``MAP<STRING, STRING>`` with exact member text) plus
-    ``data_json``/``old_json`` (compact JSON) for values.
+    an object) for structural work.  Exact payload text is added by
+    :func:`with_payload_text`, after filters and joins, so only the records
+    that need values pay for it.
     """
     recs = classify_records(topic, dedup).where(F.col("reason").isNull())
     rec = F.col("rec")
@@ -82,20 +82,31 @@ def changes(topic: DataFrame, dedup: bool = True) -> DataFrame:
         is_true_member(rec, "commit").alias("is_commit"),
         object_member(rec, "data").alias("data"),
         object_member(rec, "old").alias("old"),
-        member_texts(F.col("text"), "data", "old").alias("exact"),
     )
-    return parsed.select(
-        "*",
-        F.col("exact.data").alias("data_text"),
-        F.col("exact.data_json").alias("data_json"),
-        F.col("exact.old").alias("old_text"),
-        F.col("exact.old_json").alias("old_json"),
-    ).drop("exact")
+    return parsed
+
+
+def with_payload_text(df: DataFrame) -> DataFrame:
+    """Add ``data_text``/``old_text`` (``MAP<STRING,STRING>`` of exact member text) and
+    ``data_json``/``old_json`` (compact JSON) from the message ``text``.
+
+    Frames that already carry ``data_text`` (normalised connector events) are returned as they are.
+    """
+    if "data_text" in df.columns:
+        return df
+    exact = member_texts(F.col("text"), "data", "old")
+    return df.withColumn("_exact", exact).select(
+        *[c for c in df.columns],
+        F.col("_exact.data").alias("data_text"),
+        F.col("_exact.data_json").alias("data_json"),
+        F.col("_exact.old").alias("old_text"),
+        F.col("_exact.old_json").alias("old_json"),
+    )
 
 
 def parse_changes(topic: DataFrame) -> DataFrame:
     """Every record that is one JSON object, as the fixed change envelope."""
-    return changes(topic).select(*PARSED_COLUMNS)
+    return with_payload_text(changes(topic)).select(*PARSED_COLUMNS)
 
 
 def malformed_changes(topic: DataFrame) -> DataFrame:
@@ -112,6 +123,6 @@ def upserts(parsed: DataFrame) -> DataFrame:
 
 def keep_upserts(topic: DataFrame) -> DataFrame:
     """The upsert changes of a topic in the public envelope."""
-    return upserts(changes(topic)).select(
+    return with_payload_text(upserts(changes(topic))).select(
         "partition", "offset", "database", "table", "type", "ts", "data_json"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.joins import broadcast_if_small
-from tributary.operators.changes import upserts
+from tributary.operators.changes import upserts, with_payload_text
 
 
 def _kept_names(data, columns):
@@ -42,7 +42,7 @@ def routed(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     Adds ``kept`` (the pruned exact-text map), ``kept_columns`` (its sorted
     names) and ``pk_value`` (text of the member named by the rule's key).
     """
-    m = match_rules(parsed.where(F.col("data").isNotNull()), rules)
+    m = with_payload_text(match_rules(parsed.where(F.col("data").isNotNull()), rules))
     return m.select(
         "*",
         _pruned(F.col("data_text"), F.col("columns")).alias("kept"),
@@ -72,7 +72,7 @@ def tag_sink_table(parsed: DataFrame, rules: DataFrame) -> DataFrame:
 
 def prune_columns(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per matched change and kept data member with its exact text."""
-    m = match_rules(parsed, rules)
+    m = with_payload_text(match_rules(parsed, rules))
     return m.select(
         "partition", "offset",
         F.explode(_pruned(F.col("data_text"), F.col("columns"))).alias("column_name", "column_value"),
@@ -144,7 +144,7 @@ def match_versions(parsed: DataFrame, versions: DataFrame, how: str = "inner") -
     m = c.join(v, cond, how)
     if how == "left_anti":
         return m
-    m = m.drop("rule_table")
+    m = with_payload_text(m.drop("rule_table"))
     return m.select(
         "*",
         _pruned(F.col("data_text"), F.col("columns")).alias("kept"),

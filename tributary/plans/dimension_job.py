@@ -83,7 +83,7 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
                 *POSITION, "table", F.lit("no_data").alias("reason")
             ).unionByName(m.where(F.col("pk_value").isNull()).select(*POSITION, "table", F.lit("no_key").alias("reason")))
             write_batch(rejects, f"{out}/change_rejects", batch_id)
-            unrouted = RT.match_versions(parsed, versions, "left_anti").select(
+            unrouted = C.with_payload_text(RT.match_versions(parsed, versions, "left_anti")).select(
                 *POSITION, "database", "table", "type", "ts", "data_json"
             )
             write_batch(unrouted, f"{out}/unrouted", batch_id)

@@ -89,7 +89,7 @@ def changelog_table(spark, root):
     checked = topic.where(F.col("value").isNotNull()).where(
         F.when(json_object(text).isNull(), F.raise_error(F.lit("change record is not one JSON object"))).otherwise(F.lit(True))
     )
-    parsed = C.changes(checked, dedup=False)
+    parsed = C.with_payload_text(C.changes(checked, dedup=False))
     table = parsed.select(
         "partition", "offset", "database", "table", "type",
         F.col("data_text").alias("data"), F.col("old_text").alias("old"), F.current_timestamp().alias("pt"),
@@ -234,10 +234,10 @@ def _product_cells(spark, root):
 def fact_dim_lookup_current(spark, root):
     """New order lines enriched with the current product dimension row (lines never dropped)."""
     parsed = _changes(spark, root)
-    lines = parsed.where(
+    lines = C.with_payload_text(parsed.where(
         (F.col("database") == SHOP) & (F.col("table") == "order_line") & (F.col("type") == "insert")
         & F.col("data").isNotNull()
-    ).select(
+    )).select(
         "partition", "offset",
         F.try_element_at("data_text", F.lit("id")).alias("line_id"),
         F.try_element_at("data_text", F.lit("product_id")).alias("product_id"),
@@ -255,10 +255,10 @@ def fact_dim_lookup_current(spark, root):
 def fact_dim_lookup_as_of(spark, root):
     """Each order line enriched with the product version in force at its arrival."""
     parsed = _changes(spark, root)
-    lines = parsed.where(
+    lines = C.with_payload_text(parsed.where(
         (F.col("database") == SHOP) & (F.col("table") == "order_line") & (F.col("type") == "insert")
         & F.col("data").isNotNull()
-    ).select(
+    )).select(
         "partition", "offset", "timestamp",
         F.try_element_at("data_text", F.lit("id")).alias("line_id"),
         F.try_element_at("data_text", F.lit("product_id")).alias("product_id"),
@@ -299,9 +299,9 @@ def dim_product_denormalized(spark, root):
 
 def category_path_flatten(spark, root):
     parsed = _changes(spark, root)
-    cats = C.upserts(parsed).where(
+    cats = C.with_payload_text(C.upserts(parsed).where(
         (F.col("database") == SHOP) & (F.col("table") == "category") & F.col("data").isNotNull()
-    ).select(
+    )).select(
         "timestamp", "partition", "offset",
         F.try_element_at("data_text", F.lit("id")).alias("id_text"),
         F.try_element_at("data_text", F.lit("parent_id")).alias("parent_text"),

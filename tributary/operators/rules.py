@@ -6,9 +6,10 @@ columns to keep and which column is the key::
     source_table  sink_table  sink_columns (comma list)  sink_pk  sink_extend
 
 Rules arrive as connector change events of the rule table, in one ordered
-feed.  The rule feed is small (one row per rule edit), so these operators use
-windows over the whole feed freely; their outputs are bounded by the number of
-rule edits and are broadcast to the change side.
+feed.  The rule feed is small (one row per rule edit): it is decoded once into
+a size-checked local relation, and these operators use windows over the whole
+feed freely; their outputs are bounded by the number of rule edits and are
+broadcast to the change side.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.functions.joins import materialize_small
 from tributary.functions.json import json_object, member, object_member, scalar_text
 from tributary.functions.text import trim_space, utf8_text
 from tributary.sources.topics import POSITION
@@ -102,7 +104,11 @@ def refusal_reason(columns, sink_table, sink_pk):
 
 
 def judged_rules(feed: DataFrame) -> DataFrame:
-    cleaned = with_defaults(decoded_rules(feed))
+    return _judged(decoded_rules(feed))
+
+
+def _judged(decoded: DataFrame) -> DataFrame:
+    cleaned = with_defaults(decoded)
     return cleaned.withColumn(
         "reason", refusal_reason(F.col("columns"), F.col("sink_table"), F.col("sink_pk"))
     )
@@ -121,8 +127,8 @@ def rule_events(feed: DataFrame) -> DataFrame:
     ``action`` is ``set`` (an accepted r, c or u image) or ``retire`` (a delete,
     or an update that renames ``source_table`` away).  Refused records do nothing.
     """
-    decoded = decoded_rules(feed)
-    judged = judged_rules(feed)
+    decoded = materialize_small(decoded_rules(feed))
+    judged = _judged(decoded)
     accepted = judged.where(F.col("reason").isNull() & F.col("op").isin("r", "c", "u"))
     rule = F.struct(*[F.col(c) for c in RULE_COLUMNS[1:]])
     sets = accepted.select(

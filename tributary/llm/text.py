@@ -21,19 +21,24 @@ def byte_words(text: bytes) -> list[bytes]:
 class WordCache(dict):
     """A word's derived value, computed on first use.
 
-    Natural text repeats most of its words, so tasks look values up here.  The cache
-    forgets everything at ``limit`` entries (checked between documents), which bounds
-    memory whatever the vocabulary.
+    Natural text repeats most of its words, so tasks look values up here.  At ``limit``
+    entries (checked by ``trim``, between documents) the older half of what it knows goes:
+    entries stay only if they were used since the last time.  Memory is bounded whatever the
+    vocabulary.
     """
 
-    def __init__(self, compute: Callable, limit: int = 250_000):
+    def __init__(self, compute: Callable, limit: int = 200_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, word):
-        value = self[word] = self.compute(word)
+        value = self.older.pop(word, None)
+        if value is None:
+            value = self.compute(word)
+        self[word] = value
         return value
 
     def trim(self) -> None:
         if len(self) > self.limit:
+            self.older = dict(self)
             self.clear()

@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import bpe, packing, simhash
+from tributary.llm import bpe, language, packing, simhash, toxicity
+from tributary.llm.text import in_fold
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +36,18 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint and the smallest id of its group of near copies."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=4, max_bits=4)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from labelled documents outside a held-out third."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    models = toxicity.train(docs.where(~in_fold(3, 1)).join(labels, "doc_id"))
+    return toxicity.score(docs, models).select("doc_id", in_fold(3, 1).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from tagged documents outside a held-out quarter."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.where(~in_fold(4, 2)))
+    return language.identify(docs, model).select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score")

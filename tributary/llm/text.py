@@ -42,3 +42,8 @@ class WordCache(dict):
         if len(self) > self.limit:
             self.older = dict(self)
             self.clear()
+
+
+def in_fold(folds: int, remainder: int) -> Column:
+    """Whether CRC-32 of doc_id as text leaves this remainder: a fold that never changes (a null id is in none)."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == remainder, F.lit(False))

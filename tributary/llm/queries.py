@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import bpe, language, packing, simhash, toxicity
+from tributary.llm import bpe, impact, language, neighbours, packing, simhash, toxicity
 from tributary.llm.text import in_fold
 
 
@@ -51,3 +51,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = language.train(docs.where(~in_fold(4, 2)))
     return language.identify(docs, model).select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector, exactly."""
+    return impact.exact_search(_table(spark, data_dir, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth vector."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)

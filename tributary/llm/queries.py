@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import bpe, impact, language, neighbours, packing, simhash, toxicity
+from tributary.llm import bpe, impact, language, licences, neighbours, packing, pages, simhash, toxicity
 from tributary.llm.text import in_fold
 
 
@@ -61,3 +61,13 @@ def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest vectors found for every twentieth vector."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence notices."""
+    return licences.scan_licences(_table(spark, data_dir, "documents"))

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import bpe, impact, language, licences, neighbours, packing, pages, simhash, toxicity
+from tributary.llm import bpe, impact, language, licences, neighbours, packing, pages, scoring, simhash, toxicity
 from tributary.llm.text import in_fold
 
 
@@ -71,3 +71,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licence notices."""
     return licences.scan_licences(_table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-likelihood, learned from documents outside a held-out seventh."""
+    found = scoring.score_documents(_table(spark, data_dir, "documents"), training="crc32(string(doc_id)) % 7 <> 2")
+    return found.withColumn("training", ~found["training"]).withColumnRenamed("training", "held_out")

@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.text import text_bytes
@@ -179,15 +179,12 @@ class WordMargins:
         return total
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row of ``docs(doc_id, text)``.
-
-    lang_pred is a language the model knows, or ``und`` with score 0 where the text is null or
-    has no letter, or the model knows no language.  Other columns are ignored; repeated rows stay.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def language_of(spark: SparkSession, model: LanguageModel) -> Column:
+    """``(lang_pred, score)`` of column ``text`` as an expression, so that other columns stay where they are."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
         duels = model.duels()
         weights = np.stack([d.weights for d in duels], axis=1) if duels else np.zeros((SIZE, 0), np.float32)
@@ -195,14 +192,23 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         margins = WordMargins(weights)
         for batch in batches:
             found = []
-            for text in batch["text"]:
+            for text in batch:
                 total = margins.total(text.split())
                 if not total[-1] or not model.families:
                     found.append((UNDETERMINED, 0.0))
                     continue
                 values = total[:-1] * (30 / total[-1]) + bias
                 found.append(model.decide({(d.first, d.second): v for d, v in zip(duels, values.tolist())}))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
+            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+
+    return language(text_bytes())
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
-    return rows.mapInPandas(run, "doc_id long, lang_pred string, score double")
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(doc_id, lang_pred, score)`` for every row of ``docs(doc_id, text)``.
+
+    lang_pred is a language the model knows, or ``und`` with score 0 where the text is null or
+    has no letter, or the model knows no language.  Other columns are ignored; repeated rows stay.
+    """
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), language_of(docs.sparkSession, model).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")

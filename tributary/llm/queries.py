@@ -17,7 +17,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _vocabulary(folder: str | None) -> str:
+def vocabulary(folder: str | None = None) -> str:
     """The word-level BPE vocabulary file, read once where Spark's driver runs."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return file.read()
@@ -25,12 +25,12 @@ def _vocabulary(folder: str | None) -> str:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's pieces with their place in training sequences of 4096 tokens."""
-    return packing.pack(_table(spark, data_dir, "documents"), _vocabulary(tokenizers), separator=2, capacity=4096)
+    return packing.pack(_table(spark, data_dir, "documents"), vocabulary(tokenizers), separator=2, capacity=4096)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document encoded to token ids and decoded again, as counts and digests."""
-    return bpe.encode_and_decode(_table(spark, data_dir, "documents"), _vocabulary(tokenizers))
+    return bpe.encode_and_decode(_table(spark, data_dir, "documents"), vocabulary(tokenizers))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,7 +167,8 @@ def score_documents(docs: DataFrame, training: str = "true", listed_words: int =
         types[rare_class(w, shape.rare_classes)] -= 1
     discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
     whole = mass + 1  # each class keeps room for a new word
-    new_share = np.log10((discount * types + 1) / whole)
+    # A new word's spelling also says which class it is in, so that part is taken out again.
+    new_share = np.log10((discount * types + 1) / whole) - np.log10((types + 1) / (types + 1).sum())
 
     weights = recurrent.initial_weights(shape, frequent_counts, mass + discount)
     weights = fit_network(trained.select("dice", "text"), frequent, weights, shape, min(1.0, max(share, least_tokens / max(1, tokens))), passes)

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.text import WordCache, byte_words, text_bytes
@@ -78,21 +78,29 @@ class ClassModels:
         return 1 / (1 + np.exp(-np.clip(self.offset + self.slope * evidence, -40, 40)))
 
 
-def _evidence(docs: DataFrame, models: ClassModels, keep: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+def evidence_of(spark: SparkSession, models: ClassModels) -> Column:
+    """The evidence in column ``text`` as an expression, so that other columns stay where they are."""
+    shared = spark.sparkContext.broadcast(models)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         models = shared.value
-        ratios = WordCache(lambda w: models.ratio(x) if (x := w.strip(MARKS)) else None)
+        ratios = WordCache(lambda w: models.ratio(x) if (x := w.strip(MARKS)) else 0.0)
         for batch in batches:
             found = []
-            for text in batch.pop("text"):
-                known = [r for r in map(ratios.__getitem__, byte_words(text)) if r is not None]
-                found.append(models.evidence(np.array(known)))
+            for text in batch:
+                found.append(models.evidence(np.fromiter(map(ratios.__getitem__, byte_words(text)), float)))
                 ratios.trim()
-            yield batch.assign(evidence=found)
+            yield pd.Series(found, dtype=float)
 
-    return docs.mapInPandas(run, f"{keep}, evidence double")
+    return evidence(text_bytes())
+
+
+def toxic_probability(spark: SparkSession, models: ClassModels | None) -> Column:
+    """The probability that column ``text`` is toxic; 0 without models."""
+    if models is None:
+        return F.lit(0.0)
+    return 1 / (1 + F.exp(-(F.lit(models.offset) + F.lit(models.slope) * evidence_of(spark, models))))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -134,7 +142,7 @@ def train(labelled: DataFrame, sample_rows: int = 24_000, least_documents: int =
         return None
     counts = {bytes(w): (int(o), int(t)) for w, o, t in zip(kept["word"], kept["ordinary"], kept["toxic"])}
     models = ClassModels(counts, (float(sizes[0]), float(sizes[1])), (int(sizes[2]), int(sizes[3])))
-    judged = _evidence(rows.where("dice >= 0.75 AND dice < 1").select("toxic", "text"), models, "toxic int").toPandas()
+    judged = rows.where("dice >= 0.75 AND dice < 1").select("toxic", evidence_of(labelled.sparkSession, models).alias("evidence")).toPandas()
     models.offset, models.slope = _logistic(judged["evidence"].to_numpy(float), judged["toxic"].to_numpy(float))
     return models
 
@@ -146,12 +154,5 @@ def score(docs: DataFrame, models: ClassModels | None, threshold: float = 0.7) -
     Null, empty and wordless texts get the score of a text without any evidence.  Without
     models every score is 0.  Other columns are ignored, and repeated rows stay.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
-    if models is None:
-        found = rows.select("doc_id", F.lit(0.0).alias("score"))
-    else:
-        evidence = F.lit(models.offset) + F.lit(models.slope) * F.col("evidence")
-        found = _evidence(rows, models, "doc_id long").select("doc_id", (1 / (1 + F.exp(-evidence))).alias("score"))
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), toxic_probability(docs.sparkSession, models).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-

@@ -63,9 +63,9 @@ def lanes(lengths: list[int], count: int) -> list[list[int]]:
 
 
 def _streams(docs: list[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens, document numbers and first-token marks as (steps, lanes); document -1 is padding."""
-    dealt = lanes([len(d) for d in docs], count)
-    steps = max(sum(len(docs[d]) for d in lane) for lane in dealt)
+    """Tokens, document numbers and first-token marks as (steps, lanes), longest lane first; document -1 is padding."""
+    dealt = sorted(lanes([len(d) for d in docs], count), key=lambda lane: -sum(len(docs[d]) for d in lane))
+    steps = sum(len(docs[d]) for d in dealt[0])
     tokens, owner = np.zeros((steps, len(dealt)), np.int32), np.full((steps, len(dealt)), -1, np.int32)
     first = np.zeros((steps, len(dealt)), bool)
     for j, lane in enumerate(dealt):
@@ -109,7 +109,8 @@ def log_likelihoods(w: Weights, shape: Shape, docs: list[np.ndarray], count: int
     tokens, owner, first = _streams(docs, count)
     state = np.zeros((tokens.shape[1], shape.hidden), np.float32)
     for at in range(0, len(tokens), window):
-        part = slice(at, at + window)
+        active = int((owner[at] >= 0).sum())  # the lanes that have not ended
+        part, state = (slice(at, at + window), slice(0, active)), state[:active]
         states, state = _read(w, tokens[part], first[part], state)
         real = owner[part] >= 0
         seen, token, doc = states[real], tokens[part][real], owner[part][real]

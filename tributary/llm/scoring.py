@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +55,21 @@ def count_words(texts: DataFrame, most: int = 300_000) -> DataFrame:
 
 
 class Spelling:
-    """Probability of a word's letters (bytes) from counts of up to five in a row over distinct words."""
+    """Probability of a word's letters (bytes), each after up to four others, from counts over distinct words.
+
+    ``counts`` holds each letter with all it follows; shorter sequences are their endings.
+    """
 
     def __init__(self, counts: dict[bytes, int]):
-        self.counts, self.after = counts, Counter()
+        self.counts, self.after = Counter(), Counter()
         for gram, n in counts.items():
-            self.after[gram[:-1]] += n
+            for i in range(len(gram)):
+                self.counts[gram[i:]] += n
+                self.after[gram[i:-1]] += n
 
     def _next(self, gram: bytes) -> float:
         shorter = self._next(gram[1:]) if len(gram) > 1 else 1 / 256
-        return (self.counts.get(gram, 0) + 2 * shorter) / (self.after[gram[:-1]] + 2)
+        return (self.counts[gram] + 4 * shorter) / (self.after[gram[:-1]] + 4)
 
     def log10(self, word: bytes) -> float:
         letters = b" " + word + b" "
@@ -78,7 +84,7 @@ def learn_spelling(counts: DataFrame, most: int = 200_000) -> Spelling:
         for batch in batches:
             for word in batch["word"]:
                 letters = b" " + word + b" "
-                found.update(letters[i:j] for j in range(2, len(letters) + 1) for i in range(max(0, j - SPELLING_ORDER), j) if j > 1)
+                found.update([letters[max(0, j - SPELLING_ORDER):j] for j in range(2, len(letters) + 1)])
                 if len(found) > 500_000:
                     yield pd.DataFrame({"gram": list(found), "n": list(found.values())})
                     found.clear()
@@ -131,7 +137,7 @@ def fit_network(texts: DataFrame, frequent: dict[bytes, int], weights: recurrent
     return weights
 
 
-def score_documents(docs: DataFrame, training: str = "true", listed_words: int = 50_000, share: float = 0.1, least_tokens: int = 400_000,
+def score_documents(docs: DataFrame, training: str = "true", listed_words: int = 150_000, share: float = 0.1, least_tokens: int = 400_000,
                     passes: int = 3, shape: recurrent.Shape | None = None) -> DataFrame:
     """Log10-likelihood of every row of ``docs(doc_id, text)``, learned from the rows that meet ``training``.
 
@@ -177,56 +183,61 @@ def score_documents(docs: DataFrame, training: str = "true", listed_words: int =
     unit = np.log10(tokens + kinds + 1)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Everything but what the unlisted words' counts add."""
+        """One row per document and unlisted word; what is known so far stands on a document's first row."""
         words, frequent, weights = shared.value
-
-        def known(word: bytes) -> tuple[int, float, float]:
-            n = words.get(word)
-            at = frequent.get(word)
-            if at is not None:
-                return at, np.log10(n + 1), 0.0
-            group = rare_class(word, shape.rare_classes)
-            return shape.frequent + group, np.nan if n is None else np.log10(n + 1), 0.0 if n is None else np.log10((n - discount) / whole[group])
-
-        cache = WordCache(known)
+        # For each listed word, and then for each rare class: the network's token, and both scores' shares.
+        groups = [rare_class(w, shape.rare_classes) for w in words]
+        n = np.fromiter(words.values(), float, len(words))
+        token = np.array([frequent.get(w, shape.frequent + g) for w, g in zip(words, groups)] + list(range(shape.frequent, shape.frequent + shape.rare_classes)), np.int32)
+        base = np.concatenate([np.log10(n + 1), np.zeros(shape.rare_classes)])
+        inner = np.log10((n - discount) / whole[groups]) if words else n
+        inner = np.concatenate([np.where(token[:len(words)] < shape.frequent, 0.0, inner), np.zeros(shape.rare_classes)])
+        place = {w: i for i, w in enumerate(words)}
+        cache = WordCache(lambda w: place[w] if w in place else len(place) + rare_class(w, shape.rare_classes))
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for at in range(0, len(batch), 2_000):
-                part = batch.iloc[at:at + 2_000]
+            for at in range(0, len(batch), 5_000):
+                part = batch.iloc[at:at + 5_000]
                 docs, out = [], []
-                for text in part["text"]:
+                for doc_id, known, text in zip(part["doc_id"], part["training"], part["text"]):
                     own = byte_words(text)
                     own.append(END)
-                    found = np.array([cache[w] for w in own])
-                    unlisted = np.flatnonzero(np.isnan(found[:, 1]))
-                    docs.append(found[:, 0].astype(np.int64))
-                    out.append((len(own), len(own) - len(unlisted), np.nansum(found[:, 1]) - unit * len(own), found[:, 2].sum(),
-                                [own[i] for i in unlisted]))
+                    found = np.fromiter(map(cache.__getitem__, own), np.int64, len(own))
+                    unlisted = np.flatnonzero(found >= len(place))
+                    docs.append(token[found])
+                    rest = Counter([own[i] for i in unlisted]) or {b" %d" % number: 0}  # a key that no word has
+                    out.append((number, doc_id, known, len(own), len(own) - len(unlisted), base[found].sum() - unit * len(own), inner[found].sum(), rest))
                     cache.trim()
-                table = pd.DataFrame(out, columns=["n_tokens", "n_known", "base_score", "score", "unlisted"])
+                    number += 1
+                table = pd.DataFrame(out, columns=["row", "doc_id", "training", "n_tokens", "n_known", "base_score", "score", "rest"])
                 table["score"] += recurrent.log_likelihoods(weights, shape, docs) / np.log(10)
-                table["doc_id"], table["training"] = part["doc_id"].to_numpy(), part["training"].to_numpy()
-                yield table
+                repeats = table["rest"].map(len).to_numpy()
+                rows = table.drop(columns="rest").loc[np.repeat(np.arange(len(table)), repeats)]
+                later = np.ones(len(rows), bool)
+                later[np.cumsum(repeats) - repeats] = False
+                rows.loc[later, ["n_tokens", "n_known", "base_score", "score"]] = 0
+                rows["word"] = [w for rest in table["rest"] for w in rest]
+                rows["times"] = [t for rest in table["rest"] for t in rest.values()]
+                yield rows
+
+    found = rows.select("doc_id", "training", "text").mapInPandas(
+        read, "row long, doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, word binary, times long")
+    letters = spark.sparkContext.broadcast(spelling)
 
-    first = materialize(rows.select("doc_id", "training", "text").mapInPandas(
-        read, "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, unlisted array<binary>"))
-    first = first.withColumn("row", F.monotonically_increasing_id())
+    @F.pandas_udf("double")
+    def spelled(words: pd.Series) -> pd.Series:
+        """The model's share for words that training never saw; nothing for nulls."""
+        out = np.zeros(len(words))
+        for i in np.flatnonzero(words.notna()):
+            out[i] = new_share[rare_class(words[i], shape.rare_classes)] + letters.value.log10(words[i])
+        return pd.Series(out)
 
     shares = F.array(*[F.lit(float(x)) for x in whole])
-    used = first.select("row", F.explode("unlisted").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-    joined = used.join(counts, "word", "left")
-    seen = joined.where("n IS NOT NULL").select(
-        "row", F.col("times").alias("known"), (F.col("times") * F.log10(F.col("n") + 1)).alias("base"),
-        (F.col("times") * F.log10((F.col("n") - discount) / F.get(shares, ending.cast("int")))).alias("more"))
-    letters = spark.sparkContext.broadcast(spelling)
-
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            more = [t * (new_share[rare_class(w, shape.rare_classes)] + letters.value.log10(w)) for w, t in zip(batch["word"], batch["times"])]
-            yield pd.DataFrame({"row": batch["row"], "known": 0, "base": 0.0, "more": more})
-
-    new = joined.where("n IS NULL").select("row", "word", "times").mapInPandas(spell, "row long, known long, base double, more double")
-    added = seen.union(new).groupBy("row").agg(F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("more").alias("more"))
-    plus = lambda column, more: (F.col(column) + F.coalesce(F.col(more), F.lit(0))).alias(column)
-    return first.drop("unlisted").join(added, "row", "left").select(
-        "doc_id", "training", "n_tokens", plus("n_known", "known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        plus("base_score", "base"), plus("score", "more"))
+    joined = found.join(counts, "word", "left").withColumn("new", spelled(F.when(F.col("n").isNull() & (F.col("times") > 0), F.col("word"))))
+    more = F.when(F.col("n").isNull(), F.col("new")).otherwise(F.log10((F.col("n") - discount) / F.get(shares, ending.cast("int"))))
+    return joined.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.first("training").alias("training"), F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.col("n_known") + F.when(F.col("n").isNull(), 0).otherwise(F.col("times"))).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum(F.col("base_score") + F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base_score"),
+        F.sum(F.col("score") + F.col("times") * more).alias("score")).drop("row")

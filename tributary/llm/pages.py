@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.workspace import new_folder
+
 TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
     r"|(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|title|object|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -177,6 +179,11 @@ def extract_main_text(pages: DataFrame, least_share: float = 0.1) -> DataFrame:
     winners = counted.join(totals, "host").where(F.col("votes") >= least_share * F.col("all")).groupBy("host").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False), lambda v: v["path"]).alias("winners"))
 
+    # Written first, so that its size is known: few hosts are broadcast, many are joined by shuffle.
+    folder = new_folder(pages.sparkSession, "host-paths")
+    winners.write.parquet(folder)
+    winners = pages.sparkSession.read.parquet(folder)
+
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [Page(h).text([] if w is None else list(w)) for h, w in zip(batch["html"], batch["winners"])]

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.text import WordCache, byte_words, text_bytes
+from tributary.workspace import materialize
 
 MARKS = b".,;:!?\"'()[]{}*$%&|<>-_#"
 DISCOUNT = 0.75
@@ -135,7 +136,7 @@ def train(labelled: DataFrame, sample_rows: int = 24_000, least_documents: int =
 
     counted = rows.where("dice < 0.75").drop("dice").mapInPandas(count, "word binary, toxic int, n long")
     by_word = counted.groupBy("word").agg(F.sum(F.expr("n * (1 - toxic)")).alias("ordinary"), F.sum(F.expr("n * toxic")).alias("toxic"))
-    by_word = by_word.withColumn("stem", F.col("word").cast("string").endswith("*"))
+    by_word = materialize(by_word.withColumn("stem", F.col("word").cast("string").endswith("*")))
     kept = by_word.where(F.col("ordinary") + F.col("toxic") >= least_documents).toPandas()
     sizes = by_word.where("NOT stem").agg(F.sum("ordinary"), F.sum("toxic"), F.expr("count_if(ordinary > 0)"), F.expr("count_if(toxic > 0)")).first()
     if not sizes[0] or not sizes[1]:

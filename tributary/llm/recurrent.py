@@ -48,7 +48,10 @@ def initial_weights(shape: Shape, frequent_counts: np.ndarray, rare_counts: np.n
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    half = np.tanh(x * np.float32(0.5))
+    half += 1
+    half *= np.float32(0.5)
+    return half
 
 
 def lanes(lengths: list[int], count: int) -> list[list[int]]:
@@ -101,7 +104,14 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
 
 
-def log_likelihoods(w: Weights, shape: Shape, docs: list[np.ndarray], count: int = 256, window: int = 64) -> np.ndarray:
+def _log_chosen(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-probability of one output per row."""
+    logits -= logits.max()
+    own = logits[np.arange(len(chosen)), chosen]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
+def log_likelihoods(w: Weights, shape: Shape, docs: list[np.ndarray], count: int = 256, window: int = 32) -> np.ndarray:
     """Natural log-probability of each document's tokens: class and word for frequent ones, class alone for rare ones."""
     total = np.zeros(len(docs))
     if not docs:
@@ -115,14 +125,13 @@ def log_likelihoods(w: Weights, shape: Shape, docs: list[np.ndarray], count: int
         real = owner[part] >= 0
         seen, token, doc = states[real], tokens[part][real], owner[part][real]
         group = np.where(token < shape.frequent, token // shape.class_size, token - shape.frequent + shape.frequent_classes)
-        found = _log_softmax(seen @ w["class"] + w["class_bias"])[np.arange(len(token)), group]
+        found = _log_chosen(seen @ w["class"] + w["class_bias"], group)
         order = np.argsort(group, kind="stable")
         edges = np.searchsorted(group[order], np.arange(shape.frequent_classes + 1))
         for c in range(shape.frequent_classes):
             rows = order[edges[c]:edges[c + 1]]
             if len(rows):
-                inner = _log_softmax(seen[rows] @ w["word"][c] + w["word_bias"][c])
-                found[rows] += inner[np.arange(len(rows)), token[rows] % shape.class_size]
+                found[rows] += _log_chosen(seen[rows] @ w["word"][c] + w["word_bias"][c], token[rows] % shape.class_size)
         total += np.bincount(doc, found, len(docs))
     return total
 

@@ -54,6 +54,24 @@ def count_words(texts: DataFrame, most: int = 300_000) -> DataFrame:
     return texts.mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def commonest(counts: DataFrame, most: int) -> pd.DataFrame:
+    """At most so many rows of ``counts(.., n)`` with the highest n, commonest first.
+
+    Sizes are counted first, so that only rows to keep leave Spark; rows whose n is nearly that of
+    the first one left out go too.
+    """
+    step = F.floor(F.log2("n") * 16)
+    sizes = {r["step"]: r["count"] for r in counts.groupBy(step.alias("step")).count().collect()}
+    least, room = None, most
+    for size in sorted(sizes, reverse=True):
+        room -= sizes[size]
+        if room < 0:
+            break
+        least = size
+    kept = counts.where(step >= least if least is not None else F.lit(False)).toPandas()
+    return kept.sort_values(["n", kept.columns[0]], ascending=[False, True], ignore_index=True)
+
+
 class Spelling:
     """Probability of a word's letters (bytes), each after up to four others, from counts over distinct words.
 
@@ -91,7 +109,7 @@ def learn_spelling(counts: DataFrame, most: int = 200_000) -> Spelling:
         yield pd.DataFrame({"gram": list(found), "n": list(found.values())})
 
     grams = counts.select("word").mapInPandas(run, "gram binary, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    kept = grams.orderBy(F.desc("n"), "gram").limit(most).toPandas()
+    kept = commonest(materialize(grams), most)
     return Spelling({bytes(g): int(n) for g, n in zip(kept["gram"], kept["n"])})
 
 
@@ -160,7 +178,7 @@ def score_documents(docs: DataFrame, training: str = "true", listed_words: int =
     classes = counts.groupBy(ending.cast("int").alias("ending")).agg(
         F.sum("n"), F.count("*"), F.expr("count_if(n = 1)"), F.expr("count_if(n = 2)")).toPandas()
     tokens, kinds, once, twice = (int(classes.iloc[:, i].sum()) for i in range(1, 5))
-    listed = counts.orderBy(F.desc("n"), "word").limit(listed_words).toPandas()
+    listed = commonest(counts, listed_words)
     words = {bytes(w): int(n) for w, n in zip(listed["word"], listed["n"])}
 
     frequent = {w: i for i, w in enumerate(list(words)[:shape.frequent])}
@@ -198,27 +216,33 @@ def score_documents(docs: DataFrame, training: str = "true", listed_words: int =
         for batch in batches:
             for at in range(0, len(batch), 5_000):
                 part = batch.iloc[at:at + 5_000]
-                docs, out = [], []
+                docs, out, new = [], [], []
                 for doc_id, known, text in zip(part["doc_id"], part["training"], part["text"]):
                     own = byte_words(text)
                     own.append(END)
                     found = np.fromiter(map(cache.__getitem__, own), np.int64, len(own))
                     unlisted = np.flatnonzero(found >= len(place))
                     docs.append(token[found])
-                    rest = Counter([own[i] for i in unlisted]) or {b" %d" % number: 0}  # a key that no word has
-                    out.append((number, doc_id, known, len(own), len(own) - len(unlisted), base[found].sum() - unit * len(own), inner[found].sum(), rest))
+                    rest = [own[i] for i in unlisted] or [b" %d" % number]  # a key that no word has
+                    out.append((number, doc_id, known, len(own), len(own) - len(unlisted), base[found].sum() - unit * len(own), inner[found].sum(),
+                                len(rest), len(unlisted) > 0))
+                    new.extend(rest)
                     cache.trim()
                     number += 1
-                table = pd.DataFrame(out, columns=["row", "doc_id", "training", "n_tokens", "n_known", "base_score", "score", "rest"])
+                if not out:
+                    continue
+                table = pd.DataFrame(out, columns=["row", "doc_id", "training", "n_tokens", "n_known", "base_score", "score", "rows", "times"])
                 table["score"] += recurrent.log_likelihoods(weights, shape, docs) / np.log(10)
-                repeats = table["rest"].map(len).to_numpy()
-                rows = table.drop(columns="rest").loc[np.repeat(np.arange(len(table)), repeats)]
-                later = np.ones(len(rows), bool)
-                later[np.cumsum(repeats) - repeats] = False
-                rows.loc[later, ["n_tokens", "n_known", "base_score", "score"]] = 0
-                rows["word"] = [w for rest in table["rest"] for w in rest]
-                rows["times"] = [t for rest in table["rest"] for t in rest.values()]
-                yield rows
+                repeats = table.pop("rows").to_numpy()
+                first = np.cumsum(repeats) - repeats
+                full = {}
+                for name, column in table.items():
+                    if name in ("row", "doc_id", "training", "times"):
+                        full[name] = np.repeat(column.to_numpy(), repeats)
+                    else:
+                        full[name] = np.zeros(len(new), column.dtype)
+                        full[name][first] = column.to_numpy()
+                yield pd.DataFrame(full | {"word": new, "times": full["times"].astype(np.int64)})
 
     found = rows.select("doc_id", "training", "text").mapInPandas(
         read, "row long, doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, word binary, times long")

@@ -46,3 +46,13 @@ def test_member_typing(spark):
     ).first()
     assert r.s == "x" and r.n is None
     assert [r.s_t, r.n_t, r.f_t, r.z_t, r.o_t, r.a_t] == ["string", "number", "number", "null", "object", "array"]
+
+
+def test_only_one_whole_value_counts(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.functions.json import json_object
+
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}]', '{"a":1}] junk', '{"a":1} x', '{"a":1},2', '{"a":1},{"b":2}', "[1]", "", "{"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").where(json_object(F.col("t")).isNotNull())
+    assert sorted(r.i for r in rows.collect()) == [0, 1]

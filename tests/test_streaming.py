@@ -1,13 +1,17 @@
 """Streams: restart and replay add nothing, and the stream equals the batch result."""
 
+import json
 import os
 import shutil
 
+from conftest import topic_rows
 from pyspark.sql import functions as F
 
 from tributary.operators import dimensions as DIM
 from tributary.operators import changes as C
 from tributary.operators import rules as R
+from tributary.plans.dimension_job import run_dimension_job
+from tributary.sinks.files import write_text_topic
 from tributary.sources.topics import read_topic
 from tributary.streaming import jobs as S
 
@@ -51,3 +55,46 @@ def test_stream_upsert_equals_batch(spark, small, tmp_path):
     got = {tuple(r) for r in S.upsert_dimensions_output(spark, out, rules).collect()}
     want = {tuple(r) for r in DIM.upsert_dimensions(C.changes(read_topic(spark, src)), rules).collect()}
     assert got == want
+
+
+def _change(**members):
+    return json.dumps({"database": "shop", "type": "insert", **members})
+
+
+def test_late_records_are_counted_in_any_order(spark, tmp_path):
+    topic, out, ck = (str(tmp_path / x) for x in ("topic", "out", "ck"))
+    day = 86_400
+    batches = [[_change(table="a", ts=20 * day + i) for i in range(3)], [_change(table="a", ts=3 * day), _change(table="a", ts=20 * day)]]
+    for i, values in enumerate(batches):  # the newest day first
+        topic_rows(spark, values, start=10 * i, ts0=1772409600 - 5 * day * i).write.mode("append").parquet(topic)
+        S.run_windowed_counts(spark, topic, out, ck, available_now=True)
+    got = {r.window_start.timestamp(): r.records for r in S.windowed_counts_output(spark, out).collect()}
+    assert got == {20 * day: 4, 3 * day: 1}
+
+
+def test_every_upsert_reaches_one_output_of_the_dimension_job(spark, small, tmp_path):
+    feed = f"{small}/rule_feed.parquet"
+    table = R.rule_validity_intervals(read_topic(spark, feed)).where("valid_to_ms IS NULL").first().source_table
+    now = 1_773_500_000
+    values = [
+        _change(table=table, ts=now, data={"id": 1}), _change(table=table, ts="abc", data={"id": 2}), _change(table=table, ts=now),
+        _change(table=table, ts=now, data={"x": 1}), _change(table="nobody", ts=now, data={"id": 3}), _change(table="nobody", data={"id": 4}),
+        _change(ts=now, data={"id": 5}), "not json",
+    ]
+    topic = str(tmp_path / "topic")
+    topic_rows(spark, values).write.parquet(topic)
+    job = run_dimension_job(spark, topic, feed, str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True)
+    outputs = {name: {r.offset for r in job.side(name).select("offset").collect()} for name in ("quarantine", "change_rejects", "unrouted")}
+    assert outputs == {"quarantine": {7}, "change_rejects": {1, 2, 3}, "unrouted": {4, 5, 6}}
+    assert {r.offset for r in job.cells().collect()} - {3} == {0}
+    reasons = {r.offset: r.reason for r in job.side("change_rejects").collect()}
+    assert reasons == {1: "no_time", 2: "no_data", 3: "no_key"}
+
+
+def test_a_written_topic_reads_back_in_order(spark, tmp_path):
+    values = [f"v{i}" for i in range(50)]
+    rows = spark.createDataFrame(list(enumerate(values)), "n int, value string").repartition(7)
+    path = write_text_topic(rows, str(tmp_path / "t"), "copy", order=["n"])
+    back = read_topic(spark, path)
+    assert back.dropDuplicates(["partition", "offset"]).count() == 50
+    assert [r.value.decode() for r in back.orderBy("partition", "offset").collect()] == values

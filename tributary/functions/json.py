@@ -34,11 +34,14 @@ def _path(*names: str) -> str:
 def one_json_value(text: Column) -> Column:
     """Variant of ``text`` when it holds exactly one JSON value, else null.
 
-    Wrapping the text in brackets makes trailing junk (``{"a":1} x``) and a
-    second value (``1, 2``) fail, which a plain parse would ignore.
+    The parser ignores what follows a complete value.  So the text is put into an
+    array with its hash behind it: only if the text is one whole value does the
+    hash come out as the second element, with nothing after it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    check = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    second = F.try_variant_get(wrapped, "$[1]", "bigint")
+    single = (second == check) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 

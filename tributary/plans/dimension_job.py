@@ -1,16 +1,19 @@
 """The dimension job: route the change stream by live rules at event time and keep side outputs.
 
-Two streams feed it.  The rule feed is landed first into a rule log (so rules
-are loaded before the first change batch); the change stream then runs one
+Two streams feed it.  What the rule feed holds is landed in a rule log before the
+change stream starts, and later rules follow; the change stream runs one
 ``foreachBatch`` per micro-batch that
 
 1. reads the rule versions from the rule log (and stores the versions it used,
    so a replayed batch routes exactly as before),
 2. provisions every rule's target table (optional),
 3. quarantines malformed records with a reason,
-4. writes refused rules, rejected changes and unrouted changes (for replay),
+4. writes refused rules, rejected changes (without data, key or time) and unrouted
+   changes (for replay),
 5. writes one row per routed change and kept column.
 
+Every insert or update thus ends up in exactly one of cells, rejects and unrouted.
+
 Every output is a ``batch_id=N`` partition replaced on replay, and the
 checkpoints hold offsets, so a restart resumes without duplicates or gaps.
 """
@@ -21,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tributary.operators import changes as C
 from tributary.operators import routing as RT
@@ -37,6 +41,8 @@ CELL_COLUMNS = ["partition", "offset", "sink_table", "type", "pk_value", "column
 class DimensionJobResult:
     spark: SparkSession
     out: str
+    changes: StreamingQuery
+    rules: StreamingQuery
 
     def cells(self) -> DataFrame:
         """One row per routed change and kept column, across all batches."""
@@ -57,9 +63,12 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
     def land_rules(df: DataFrame, batch_id: int) -> None:
         write_batch(df, rule_log, batch_id)
 
-    rules_q = _start(read_topic_stream(spark, rule_source), land_rules, f"{checkpoints}/rules", available_now, "rule_log")
-    if available_now:
-        _finish(rules_q, True)
+    def start_rules(once: bool) -> StreamingQuery:
+        return _start(read_topic_stream(spark, rule_source), land_rules, f"{checkpoints}/rules", once, "rule_log")
+
+    rules_query = _finish(start_rules(True), True)
+    if not available_now:
+        rules_query = start_rules(False)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         feed = spark.read.schema(RECORD_SCHEMA).parquet(f"{rule_log}/batch_id=*")
@@ -79,11 +88,14 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
                 *POSITION, "sink_table", "type", "pk_value", F.explode("kept").alias("column_name", "column_value")
             )
             write_batch(cells, f"{out}/cells", batch_id)
-            rejects = C.upserts(parsed).where(F.col("data").isNull()).select(
-                *POSITION, "table", F.lit("no_data").alias("reason")
+            ruled = versions.select(F.col("source_table").alias("table")).distinct()
+            unusable = C.upserts(parsed).where(F.col("data").isNull() | F.col("ts").isNull())
+            rejects = unusable.join(F.broadcast(ruled), "table", "left_semi").select(
+                *POSITION, "table", F.when(F.col("data").isNull(), "no_data").otherwise("no_time").alias("reason")
             ).unionByName(m.where(F.col("pk_value").isNull()).select(*POSITION, "table", F.lit("no_key").alias("reason")))
             write_batch(rejects, f"{out}/change_rejects", batch_id)
-            unrouted = C.with_payload_text(RT.match_versions(parsed, versions, "left_anti")).select(
+            unmatched = RT.match_versions(parsed, versions, "left_anti").unionByName(unusable.join(F.broadcast(ruled), "table", "left_anti"))
+            unrouted = C.with_payload_text(unmatched).select(
                 *POSITION, "database", "table", "type", "ts", "data_json"
             )
             write_batch(unrouted, f"{out}/unrouted", batch_id)
@@ -93,4 +105,4 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
     q = _start(read_topic_stream(spark, change_source, max_files_per_trigger), handle,
                f"{checkpoints}/changes", available_now, "dimension_job")
     _finish(q, available_now)
-    return DimensionJobResult(spark, out)
+    return DimensionJobResult(spark, out, q, rules_query)

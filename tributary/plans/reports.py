@@ -528,9 +528,9 @@ def topic_text_sink(spark, root):
     """Text values of the change topic written to a topic folder without keys, read back."""
     text = _topic(spark, root, "change_topic").dropDuplicates(["partition", "offset"]).select(
         "partition", "offset", F.coalesce(F.make_valid_utf8(F.col("value").cast("string")), F.lit("")).alias("value")
-    ).sortWithinPartitions("partition", "offset")
+    )
     out = workspace.new_folder(spark, "text_topic")
-    SF.write_text_topic(text, out, "shop_changes_copy")
+    SF.write_text_topic(text, out, "shop_changes_copy", order=["partition", "offset"])
     return spark.read.parquet(out).select("key", F.col("value").cast("string").alias("value"))
 
 

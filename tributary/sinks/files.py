@@ -33,12 +33,21 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id=*")
 
 
-def write_text_topic(values: DataFrame, path: str, topic: str, key: str | None = None) -> str:
-    """Write a ``value`` text column as a topic folder of Kafka-shaped records (no key unless given)."""
+def write_text_topic(values: DataFrame, path: str, topic: str, key: str | None = None, order: list[str] | None = None) -> str:
+    """Write a ``value`` text column as a topic folder that reads back like any other (no key unless given).
+
+    Each written partition of the topic counts its offsets from 0, in ``order`` if given.
+    """
+    if order:
+        values = values.repartitionByRange(*order).sortWithinPartitions(*order)
+    position = F.monotonically_increasing_id()
     out = values.select(
         (F.col(key).cast("string").cast("binary") if key else F.lit(None).cast("binary")).alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
+        F.shiftright(position, 33).cast("int").alias("partition"),
+        position.bitwiseAND((1 << 33) - 1).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
     )
     return write_folder(out, path)
 

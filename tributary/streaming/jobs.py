@@ -49,7 +49,7 @@ def _finish(q: StreamingQuery, available_now: bool) -> StreamingQuery:
 
 def _batch_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")  # a folder without it was only half written
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p)
 
@@ -181,32 +181,27 @@ def upsert_topic_table_output(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def run_windowed_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        copy_horizon: str = "6 hours", available_now: bool = False) -> StreamingQuery:
-    """Count parsed changes per table and UTC hour of ``ts``; late records still update their window.
+                        available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Note table and UTC hour of ``ts`` for every parsed change, so that late ones still update their window.
 
-    The state is one counter per (table, hour).  Landed copies of a record
-    share their broker timestamp, so they are dropped with state bounded by
-    ``copy_horizon`` of arrival time.
+    No watermark decides what is too late.  Each batch keeps a narrow row per record (position,
+    table, window), and :func:`windowed_counts_output` counts every position once, however many
+    copies landed and however far apart.
     """
-    stream = read_topic_stream(spark, source)
-    parsed = C.changes(stream.withWatermark("timestamp", copy_horizon).dropDuplicatesWithinWatermark(POSITION), dedup=False)
-    rows = parsed.where(F.col("table").isNotNull() & F.col("ts").isNotNull()).select(
-        "table", F.timestamp_seconds(F.floor(F.col("ts") / 3600) * 3600).alias("window_start")
-    )
-    counts = rows.groupBy("table", "window_start").agg(F.count(F.lit(1)).alias("records"))
+    stream = read_topic_stream(spark, source, max_files_per_trigger)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, sink, batch_id)
+        parsed = C.changes(df, dedup=False).where(F.col("table").isNotNull() & F.col("ts").isNotNull())
+        write_batch(parsed.select(
+            *POSITION, "table", F.timestamp_seconds(F.floor(F.col("ts") / 3600) * 3600).alias("window_start")), sink, batch_id)
 
-    w = counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return _finish(w.start(), available_now)
+    return _finish(_start(stream, handle, checkpoint, available_now, "windowed_counts"), available_now)
 
 
 def windowed_counts_output(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest count per window (update mode writes every changed window each batch)."""
-    b = spark.read.parquet(sink)
-    return b.groupBy("table", "window_start").agg(F.max_by("records", "batch_id").alias("records"))
+    """Changes per table and window over all batches so far."""
+    rows = spark.read.parquet(sink).dropDuplicates(POSITION)
+    return rows.groupBy("table", "window_start").agg(F.count(F.lit(1)).alias("records"))
 
 
 def run_dedup_redelivered(spark: SparkSession, source: str, sink: str, checkpoint: str,

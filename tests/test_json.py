@@ -1,22 +1,45 @@
+import json
+
 from pyspark.sql import functions as F
 
-from tributary.functions.json import json_object, json_type, member_texts_of, one_json_value, string_member
+from tributary.functions.json import json_object, json_type, member_texts, one_json_value, string_member
+
 
+def texts_of(spark, *texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    exact = rows.select("i", member_texts(F.col("t"), "data", "old").alias("m")).orderBy("i")
+    return [r.m for r in exact.collect()]
 
-def test_member_texts_keep_every_digit():
-    out = member_texts_of('{"data":{"a":41.0,"b":12345678901234567890.123456789,"c":"x","d":null,'
-                          '"e":{"z":1.50, "y":[1, 2.50]},"f":true}}', ["data", "old"])
+
+def test_member_texts_keep_every_digit(spark):
+    out, = texts_of(spark, '{"data":{"a":41.0,"b":12345678901234567890.123456789,"c":"x","d":null,'
+                           '"e":{"z":1.50, "y":[1, 2.50]},"f":true, "g" : -2E+5}}')
     assert out["data"] == {"a": "41.0", "b": "12345678901234567890.123456789", "c": "x", "d": None,
-                           "e": '{"z":1.50,"y":[1,2.50]}', "f": "true"}
-    assert out["data_json"] == '{"a":41.0,"b":12345678901234567890.123456789,"c":"x","d":null,"e":{"z":1.50,"y":[1,2.50]},"f":true}'
+                           "e": '{"z":1.50,"y":[1,2.50]}', "f": "true", "g": "-2E+5"}
+    assert out["data_json"] == ('{"a":41.0,"b":12345678901234567890.123456789,"c":"x","d":null,'
+                                '"e":{"z":1.50,"y":[1,2.50]},"f":true,"g":-2E+5}')
     assert out["old"] is None and out["old_json"] is None
 
 
-def test_member_texts_non_objects():
-    assert member_texts_of('{"data":[1]}', ["data"])["data"] is None
-    assert member_texts_of('{"data":null}', ["data"])["data"] is None
-    assert member_texts_of("not json", ["data"])["data"] is None
-    assert member_texts_of('{"data":{}}', ["data"])["data"] == {}
+def test_numbers_inside_strings_stay_as_they_are(spark):
+    values = {"a": 'say "1, 2" \\', "b": "\\", "c": '\\"3', "d": "4.50", "e": '{"x":5.0}', "f": "$1 \n é \U0001f600"}
+    out, = texts_of(spark, json.dumps({"data": values}))
+    assert out["data"] == values
+    assert json.loads(out["data_json"]) == values
+
+
+def test_member_texts_long_and_cut_off_values(spark):
+    many = {f"k{i}": "\n\"" * 50 for i in range(5000)}
+    long, cut = texts_of(spark, json.dumps({"data": many | {"last": 1.5}}), '{"data":{"a":"\\ud83d","b":1.0}}')
+    assert long["data"] == many | {"last": "1.5"}
+    assert cut["data"] == {"a": "?", "b": "1.0"}
+
+
+def test_member_texts_non_objects(spark):
+    array, null, empty, missing = texts_of(spark, '{"data":[1]}', '{"data":null}', '{"data":{}}', None)
+    assert array["data"] is None and array["data_json"] is None
+    assert null["data"] is None and missing["data"] is None
+    assert empty["data"] == {} and empty["data_json"] == "{}"
 
 
 def test_one_value_and_object_checks(spark):

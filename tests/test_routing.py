@@ -99,5 +99,5 @@ def test_routing_plan_is_one_broadcast_pass(spark, small):
     rules = R.current_rules(read_topic(spark, f"{small}/rule_feed.parquet"))
     plan = RT.route_changes(parsed, rules)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
-    envelope_only = C.parse_changes(read_topic(spark, f"{small}/change_topic.parquet")).select("table", "type")
-    assert "ArrowEvalPython" not in envelope_only._jdf.queryExecution().executedPlan().toString()
+    cells = RT.routed_exploded(parsed, rules)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in cells and "Python" not in cells

@@ -7,22 +7,15 @@ look at envelopes never leave whole-stage code generation.
 Member *text* is different: a payload value must come out exactly as written
 (``41.0`` stays ``41.0`` and ``12345678901234567890.123456789`` keeps every
 digit).  Spark's JSON readers print floats through ``double`` and variants
-normalise decimals, so the exact text comes from one Arrow-batched helper,
-:func:`member_texts`.  Catalyst prunes it from every plan that does not use
-member values.
+normalise decimals, so :func:`member_texts` turns numbers into marked strings
+before it parses.  Catalyst prunes it from every plan that does not use member
+values.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from tributary.functions.text import JSON_SPACE
 
@@ -114,74 +107,35 @@ def scalar_text(m: Column) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Exact member text (Arrow-batched Python helper)
-
-# Ship this module's helpers to Python workers by value, so executors need no
-# installed copy of the package to run them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class _Number(str):
-    """A JSON number kept exactly as written."""
-
-
-def _refuse_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
+# Exact member text
 
+# JSON text holds no raw control characters, so these can stand for other text while
+# numbers are quoted: an escaped backslash, an escaped quote, a number's start and its end.
+_BACKSLASH, _QUOTE, _START, _END = "\x01", "\x02", "\x03", "\x04"
+# Marks a string that was a number.  Unicode reserves this character for internal use.
+_NUMBER = "\ufdd0"
 
-def _decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse_constant)
 
+def _replace_all(text: Column, pairs: list[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
-def _compact(v) -> str:
-    if isinstance(v, _Number):
-        return str(v)
-    if isinstance(v, str):
-        return json.dumps(v, ensure_ascii=False)
-    if v is True:
-        return "true"
-    if v is False:
-        return "false"
-    if v is None:
-        return "null"
-    if isinstance(v, dict):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact(x) for k, x in v.items()) + "}"
-    return "[" + ",".join(_compact(x) for x in v) + "]"
 
+def _quote_numbers(text: Column) -> Column:
+    """Valid JSON with every number written as a string that starts with the number mark.
 
-def _text_of(v):
-    if v is None:
-        return None
-    if isinstance(v, _Number):
-        return str(v)
-    if isinstance(v, str):
-        return v
-    return _compact(v)
-
-
-def _decode_object(text, decoder):
-    if text is None:
-        return None
-    try:
-        obj, _ = decoder.raw_decode(text.lstrip(JSON_SPACE))
-    except (ValueError, RecursionError):
-        return None
-    return obj if isinstance(obj, dict) else None
+    Escapes are hidden first, so one flat pattern tells strings from numbers, however long they are.
+    """
+    hidden = _replace_all(text, [("\\\\", _BACKSLASH), ('\\"', _QUOTE)])
+    marked = F.regexp_replace(hidden, '("[^"]*+")|(-?[0-9][-+.0-9eE]*+)', f"$1{_START}$2{_END}")
+    return _replace_all(marked, [
+        (_START + _END, ""), (_START, '"' + _NUMBER), (_END, '"'), (_QUOTE, '\\"'), (_BACKSLASH, "\\\\"),
+    ])
 
 
-def member_texts_of(text, names, decoder=None):
-    """Pure-Python form of :func:`member_texts` for one message (used by tests too)."""
-    obj = _decode_object(text, decoder or _decoder())
-    out = {}
-    for n in names:
-        m = obj.get(n) if obj is not None else None
-        if isinstance(m, dict):
-            out[n] = {k: _text_of(x) for k, x in m.items()}
-            out[n + "_json"] = _compact(m)
-        else:
-            out[n] = None
-            out[n + "_json"] = None
-    return out
+def _unquote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_NUMBER}([-+.0-9eE]+)"?', "$1")
 
 
 def member_texts(text: Column, *names: str) -> Column:
@@ -190,18 +144,13 @@ def member_texts(text: Column, *names: str) -> Column:
     Returns ``STRUCT<name MAP<STRING,STRING>, name_json STRING, ...>``.  A member
     that is missing, JSON null or not an object gives nulls.  String values are
     unescaped, numbers keep their literal digits, JSON null is SQL null and
-    nested objects and arrays are compact JSON.
+    nested objects and arrays are compact JSON.  Half of a surrogate pair reads ``?``.
     """
+    quoted = _quote_numbers(text)
+    maps = F.from_json(quoted, ", ".join(f"`{n}` map<string,string>" for n in names))
+    whole = F.from_json(quoted, ", ".join(f"`{n}` string" for n in names))
     fields = []
     for n in names:
-        fields.append(StructField(n, MapType(StringType(), StringType())))
-        fields.append(StructField(n + "_json", StringType()))
-    schema = StructType(fields)
-
-    @pandas_udf(schema)
-    def _texts(values: pd.Series) -> pd.DataFrame:
-        decoder = _decoder()
-        rows = [member_texts_of(t, names, decoder) for t in values]
-        return pd.DataFrame(rows, columns=[f.name for f in fields])
-
-    return _texts(text)
+        fields.append(F.transform_values(maps[n], lambda _, v: _unquote_numbers(v)).alias(n))
+        fields.append(F.when(maps[n].isNotNull(), _unquote_numbers(whole[n])).alias(n + "_json"))
+    return F.struct(*fields)

@@ -10,7 +10,7 @@ change stream starts, and later rules follow; the change stream runs one
 3. quarantines malformed records with a reason,
 4. writes refused rules, rejected changes (without data, key or time) and unrouted
    changes (for replay),
-5. writes one row per routed change and kept column.
+5. writes one row per routed change and kept column, and the latest row per dimension key.
 
 Every insert or update thus ends up in exactly one of cells, rejects and unrouted.
 
@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tributary.operators import changes as C
+from tributary.operators import dimensions as DIM
 from tributary.operators import routing as RT
 from tributary.operators import rules as R
 from tributary.sinks.files import write_batch, write_folder
-from tributary.sinks.tables import provision_tables
+from tributary.sinks.tables import provision_tables, write_dimensions
 from tributary.sources.topics import POSITION, RECORD_SCHEMA, read_topic_stream
 from tributary.streaming.jobs import _batch_exists, _finish, _start
 
@@ -43,6 +44,7 @@ class DimensionJobResult:
     out: str
     changes: StreamingQuery
     rules: StreamingQuery
+    namespace: str | None = None
 
     def cells(self) -> DataFrame:
         """One row per routed change and kept column, across all batches."""
@@ -53,6 +55,15 @@ class DimensionJobResult:
         """A side output: ``quarantine``, ``rule_rejects``, ``change_rejects`` or ``unrouted``."""
         return self.spark.read.parquet(f"{self.out}/{name}")
 
+    def publish_tables(self) -> None:
+        """Fill the tables of ``namespace`` with the latest row per key of all batches so far.
+
+        A finished job has done this; a running service calls it as often as readers need.
+        """
+        feed = self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.out}/rule_log/batch_id=*")
+        latest = DIM.latest_per_key(self.spark.read.parquet(f"{self.out}/latest"))
+        write_dimensions(latest, R.provision_plan(feed), self.namespace, f"{self.out}/tables")
+
 
 def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str, out: str, checkpoints: str,
                       namespace: str | None = None, available_now: bool = False,
@@ -88,6 +99,7 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
                 *POSITION, "sink_table", "type", "pk_value", F.explode("kept").alias("column_name", "column_value")
             )
             write_batch(cells, f"{out}/cells", batch_id)
+            write_batch(DIM.latest_per_key(m.where(F.col("pk_value").isNotNull())), f"{out}/latest", batch_id)
             ruled = versions.select(F.col("source_table").alias("table")).distinct()
             unusable = C.upserts(parsed).where(F.col("data").isNull() | F.col("ts").isNull())
             rejects = unusable.join(F.broadcast(ruled), "table", "left_semi").select(
@@ -105,4 +117,7 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
     q = _start(read_topic_stream(spark, change_source, max_files_per_trigger), handle,
                f"{checkpoints}/changes", available_now, "dimension_job")
     _finish(q, available_now)
-    return DimensionJobResult(spark, out, q, rules_query)
+    result = DimensionJobResult(spark, out, q, rules_query, namespace)
+    if namespace and available_now and _batch_exists(spark, f"{out}/latest/batch_id=0"):
+        result.publish_tables()
+    return result

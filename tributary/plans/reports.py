@@ -6,7 +6,10 @@
 ``keyed_topic`` (member upsert topic), ``payment_topic`` (payment events) and
 ``product_rows`` (the product table read at the snapshot time).  Streaming
 results run their stream over what is there (``availableNow``) into a fresh
-folder under the session's work root and read the output back.
+folder under the session's work root and read the output back.  Reports on records set
+aside (malformed, refused, unrouted) keep them there as a table in the same way.
+Dimensions are also written as catalog tables of text columns, in the namespaces
+``dim`` (current rules), ``dim_event_time``, ``dim_connector`` and ``dim_stream``.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from tributary.operators import routing as RT
 from tributary.operators import rules as R
 from tributary.operators import upserts as U
 from tributary.sinks import files as SF
+from tributary.sinks.tables import provision_tables, write_dimensions
 from tributary.sources.topics import read_topic
 from tributary.plans.dimension_job import run_dimension_job
 from tributary.streaming import jobs as S
@@ -57,16 +61,33 @@ def _versions(spark, root):
     return materialize_small(R.rule_validity_intervals(_topic(spark, root, "rule_feed")))
 
 
+def _stored(spark, name, df):
+    """``df`` written as a table of its own under the work root, and read back."""
+    out = workspace.new_folder(spark, name)
+    df.write.parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
+
+
+def _stored_dimensions(spark, winners, feed, namespace):
+    """``winners`` computed once and written to the tables of ``namespace``."""
+    winners = workspace.materialize(winners)
+    write_dimensions(winners, R.provision_plan(feed), namespace, workspace.new_folder(spark, namespace))
+    return winners
+
+
 # ---------------------------------------------------------------------------
 # Change records
 
 
 def parse_changes(spark, root):
-    return C.parse_changes(_topic(spark, root, "change_topic"))
+    """The parsed changes; records that are not one JSON object go to a table of rejects."""
+    topic = _topic(spark, root, "change_topic")
+    _stored(spark, "malformed_changes", C.malformed_changes(topic))
+    return C.parse_changes(topic)
 
 
 def malformed_changes(spark, root):
-    return C.malformed_changes(_topic(spark, root, "change_topic"))
+    return _stored(spark, "malformed_changes", C.malformed_changes(_topic(spark, root, "change_topic")))
 
 
 def keep_upserts(spark, root):
@@ -119,7 +140,7 @@ def default_rules(spark, root):
 
 
 def rule_rejects(spark, root):
-    return R.rule_rejects(_topic(spark, root, "rule_feed"))
+    return _stored(spark, "rule_rejects", R.rule_rejects(_topic(spark, root, "rule_feed")))
 
 
 def current_rules(spark, root):
@@ -131,7 +152,10 @@ def rule_validity_intervals(spark, root):
 
 
 def provision_dim_tables(spark, root):
-    return R.provision_plan(_topic(spark, root, "rule_feed"))
+    """The columns of every target table, created or widened in the namespace ``dim``."""
+    plan = materialize_small(R.provision_plan(_topic(spark, root, "rule_feed")))
+    provision_tables(spark, plan, "dim", workspace.new_folder(spark, "dim"))
+    return plan
 
 
 def dim_column_evolution(spark, root):
@@ -147,7 +171,7 @@ def route_changes(spark, root):
 
 
 def unrouted_changes(spark, root):
-    return RT.unrouted_changes(_changes(spark, root), _rules(spark, root))
+    return _stored(spark, "unrouted_changes", RT.unrouted_changes(_changes(spark, root), _rules(spark, root)))
 
 
 def tag_sink_table(spark, root):
@@ -163,7 +187,7 @@ def routed_exploded(spark, root):
 
 
 def change_rejects(spark, root):
-    return RT.change_rejects(_changes(spark, root), _rules(spark, root))
+    return _stored(spark, "change_rejects", RT.change_rejects(_changes(spark, root), _rules(spark, root)))
 
 
 def route_changes_for_database(spark, root):
@@ -206,7 +230,8 @@ def change_outcomes(spark, root):
 
 
 def upsert_dimensions(spark, root):
-    return DIM.upsert_dimensions(_changes(spark, root), _rules(spark, root))
+    winners = DIM.dimension_winners(_changes(spark, root), _rules(spark, root))
+    return DIM.explode_columns(_stored_dimensions(spark, winners, _topic(spark, root, "rule_feed"), "dim"))
 
 
 def dim_as_of_time(spark, root):
@@ -218,13 +243,14 @@ def source_deleted_keys(spark, root):
 
 
 def dim_history_versions(spark, root):
-    return DIM.dim_history_versions(_changes(spark, root), _rules(spark, root))
+    return _stored(spark, "dimension_history", DIM.dim_history_versions(_changes(spark, root), _rules(spark, root)))
 
 
 def dim_tables_from_changes(spark, root):
     feed = _topic(spark, root, "rule_feed")
     columns = materialize_small(R.table_columns(R.accepted_sets(feed)))
-    return DIM.dim_tables_from_changes(_changes(spark, root), _versions(spark, root), columns)
+    winners = DIM.event_time_winners(_changes(spark, root), _versions(spark, root))
+    return DIM.table_cells(_stored_dimensions(spark, winners, feed, "dim_event_time"), columns)
 
 
 def _product_cells(spark, root):
@@ -346,7 +372,7 @@ def duplicate_deliveries(spark, root):
 
 
 def dedup_changes(spark, root):
-    return M.dedup_changes(_changes(spark, root))
+    return _stored(spark, "deduplicated_changes", M.dedup_changes(_changes(spark, root)))
 
 
 def offset_gap_report(spark, root):
@@ -458,8 +484,11 @@ def topic_json_sink(spark, root):
 
 def raw_to_dim_end_to_end(spark, root):
     """Connector feed to dimensions: normalise shop events, route by current rules, upsert."""
-    norm = D.as_changes(D.normalize_debezium(_topic(spark, root, "binlog_topic"))).where(F.col("database") == SHOP)
-    return DIM.upsert_dimensions(norm, _rules(spark, root))
+    topic = _topic(spark, root, "binlog_topic")
+    _stored(spark, "malformed_events", C.malformed_changes(topic))
+    norm = D.as_changes(D.normalize_debezium(topic)).where(F.col("database") == SHOP)
+    winners = DIM.dimension_winners(norm, _rules(spark, root))
+    return DIM.explode_columns(_stored_dimensions(spark, winners, _topic(spark, root, "rule_feed"), "dim_connector"))
 
 
 # ---------------------------------------------------------------------------
@@ -486,7 +515,10 @@ def topic_upsert_sink(spark, root):
 
 
 def payment_topic_validate(spark, root):
-    return P.valid_payments(_topic(spark, root, "payment_topic"))
+    """The valid payments; the others go to a table with the reason."""
+    topic = _topic(spark, root, "payment_topic")
+    _stored(spark, "quarantined_payments", P.quarantined_payments(topic))
+    return P.valid_payments(topic)
 
 
 def topic_json_source(spark, root):
@@ -575,6 +607,6 @@ def dim_routing_job(spark, root):
     base = workspace.new_folder(spark, "dimension_job")
     result = run_dimension_job(
         spark, f"{root}/change_topic.parquet", f"{root}/rule_feed.parquet", f"{base}/out", f"{base}/checkpoints",
-        available_now=True,
+        namespace="dim_stream", available_now=True,
     )
     return result.cells()

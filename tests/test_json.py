@@ -28,7 +28,18 @@ def test_numbers_inside_strings_stay_as_they_are(spark):
     assert json.loads(out["data_json"]) == values
 
 
-def test_member_texts_long_and_cut_off_values(spark):
+def test_rare_characters_and_json_kept_as_text(spark):
+    smile = "\U0001f600"
+    stored = json.dumps({"x": [smile, 1.50]})
+    values = {"text": smile, "json": stored, "list": "[1, 2]", "{key": "{", "nested": {"s": smile, "n": [1.5], "json": stored}}
+    for ascii_only in (True, False):
+        out, = texts_of(spark, json.dumps({"data": values}, ensure_ascii=ascii_only))
+        nested = json.dumps(values["nested"], ensure_ascii=False, separators=(",", ":"))
+        assert out["data"] == values | {"nested": nested}
+        assert out["data_json"] == json.dumps(values, ensure_ascii=False, separators=(",", ":"))
+
+
+def test_member_texts_of_long_and_cut_off_values(spark):
     many = {f"k{i}": "\n\"" * 50 for i in range(5000)}
     long, cut = texts_of(spark, json.dumps({"data": many | {"last": 1.5}}), '{"data":{"a":"\\ud83d","b":1.0}}')
     assert long["data"] == many | {"last": "1.5"}

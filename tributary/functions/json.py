@@ -112,8 +112,9 @@ def scalar_text(m: Column) -> Column:
 # JSON text holds no raw control characters, so these can stand for other text while
 # numbers are quoted: an escaped backslash, an escaped quote, a number's start and its end.
 _BACKSLASH, _QUOTE, _START, _END = "\x01", "\x02", "\x03", "\x04"
-# Marks a string that was a number.  Unicode reserves this character for internal use.
-_NUMBER = "\ufdd0"
+# Mark a string that was a number, and one that only looks like an object or array.
+# Unicode reserves these characters for internal use.
+_NUMBER, _TEXT = "\ufdd0", "\ufdd1"
 
 
 def _replace_all(text: Column, pairs: list[tuple[str, str]]) -> Column:
@@ -128,14 +129,24 @@ def _quote_numbers(text: Column) -> Column:
     Escapes are hidden first, so one flat pattern tells strings from numbers, however long they are.
     """
     hidden = _replace_all(text, [("\\\\", _BACKSLASH), ('\\"', _QUOTE)])
+    hidden = F.regexp_replace(hidden, r'"([{\[][^"]*+"\s*+[^:\s])', f'"{_TEXT}$1')
     marked = F.regexp_replace(hidden, '("[^"]*+")|(-?[0-9][-+.0-9eE]*+)', f"$1{_START}$2{_END}")
     return _replace_all(marked, [
         (_START + _END, ""), (_START, '"' + _NUMBER), (_END, '"'), (_QUOTE, '\\"'), (_BACKSLASH, "\\\\"),
     ])
 
 
-def _unquote_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, f'"?{_NUMBER}([-+.0-9eE]+)"?', "$1")
+def _plain_json(text: Column) -> Column:
+    """JSON as Spark's parser prints it, without marks and with characters instead of surrogate escapes."""
+    text = F.replace(F.regexp_replace(text, f'"{_NUMBER}([-+.0-9eE]+)"', "$1"), F.lit(_TEXT), F.lit(""))
+    pairs = F.regexp_extract_all(text, F.lit(r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"), F.lit(0))
+    return F.aggregate(F.array_distinct(pairs), text, lambda done, pair: F.replace(
+        done, pair, F.decode(F.unhex(F.replace(pair, F.lit("\\u"), F.lit(""))), "UTF-16BE")))
+
+
+def _member_text(value: Column) -> Column:
+    return F.when(value.rlike(f"^[{_NUMBER}{_TEXT}]"), F.substring(value, 2, 2**31 - 1)).when(
+        value.rlike(r"^[{\[]"), _plain_json(value)).otherwise(value)
 
 
 def member_texts(text: Column, *names: str) -> Column:
@@ -151,6 +162,6 @@ def member_texts(text: Column, *names: str) -> Column:
     whole = F.from_json(quoted, ", ".join(f"`{n}` string" for n in names))
     fields = []
     for n in names:
-        fields.append(F.transform_values(maps[n], lambda _, v: _unquote_numbers(v)).alias(n))
-        fields.append(F.when(maps[n].isNotNull(), _unquote_numbers(whole[n])).alias(n + "_json"))
+        fields.append(F.transform_values(maps[n], lambda _, v: _member_text(v)).alias(n))
+        fields.append(F.when(maps[n].isNotNull(), _plain_json(whole[n])).alias(n + "_json"))
     return F.struct(*fields)

@@ -39,11 +39,11 @@ def test_empty_table(spark, vocabulary):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
 
 
-def test_words_encoded_together_equal_whole_texts(tokenizer, vocabulary):
-    parts = ["a", "B", "<|endoftext|>", "<|ENDOFTEXT|>", "\x01", " \x01 ", "\n", "\x85", "\xa0", "\u0130", "\u03a3", "7", "'S", ".", " "]
+def test_ids_of_words_equal_those_of_whole_texts(tokenizer, vocabulary):
+    parts = ["a", "B", "I\u0307\u0338", "H\u0331", "<|endoftext|>", "<|ENDOFTEXT|>", "\x01", "\u01c5", "\u00df", "\u6f22", "\n", "\x85", "\xa0", "\u0130", "\u03a3", "7", "'S", ".", "!?", "\u2026", "e\u0301", " "]
     draw = np.random.default_rng(5)
     texts = ["".join(draw.choice(parts, draw.integers(0, 12))) for _ in range(3000)]
-    words = packing.WordTokens(vocabulary, limit=50)
-    found = packing.tokenized([t.encode() for t in texts], words, together=500)
-    for text, ids in zip(texts, found, strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    words = packing.word_tokens(vocabulary)
+    for text in texts:
+        ids = np.frombuffer(packing.token_ids(text.encode(), words), "<u4")
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids

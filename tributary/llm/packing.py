@@ -12,77 +12,65 @@ a window above capacity, the group gets another window and is partitioned again.
 from __future__ import annotations
 
 import heapq
+import unicodedata
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.text import text_bytes
+from tributary.llm.bpe import byte_letters
+from tributary.llm.text import WordCache, text_bytes
 from tributary.workspace import materialize
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
-# Stands between words that are encoded in one call: a token of its own that merges with nothing.
-BETWEEN = "\x01"
+# Marks that often end a word.  Those that special tokens are written with are left out.
+MARKS = b".,;:!?%&$#*()"
 
 
-class WordTokens(dict):
-    """Token ids (little-endian 32-bit) of lower-cased words, encoded many at a time.
+@lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordCache:
+    """Each word's token ids (little-endian 32-bit), shared by the tasks that one process runs in turn.
 
     White space never joins tokens in a word-level vocabulary, so a text's ids are those of
-    its words.  Most calls of the tokenizer would be for one rare word; joining such words
-    halves their cost.
+    its words.  Most words are rare, so a plain one goes straight to the merges: letters alone
+    are one piece, and marks behind a letter or digit are a piece of their own.
     """
-
-    def __init__(self, vocabulary: str, limit: int = 200_000):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer, self.limit = Tokenizer.from_str(vocabulary), limit
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.between = int(self.ids(BETWEEN)[0])
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def __missing__(self, word: bytes) -> bytes:
-        return self.ids(word.decode("utf-8", "replace")).tobytes()
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode the words of these texts that are not known yet; forget those they lack once there are too many."""
-        present = set().union(*texts)
-        if len(self) > self.limit:
-            kept = {w: self[w] for w in present.intersection(self)}
-            self.clear()
-            self.update(kept)
-        # A word that holds the separator is left to __missing__.
-        new = [w for w in present.difference(self) if b"\x01" not in w]
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            found = self.ids(f" {BETWEEN} ".join([w.decode("utf-8", "replace") for w in some]))
-            ends = [*np.flatnonzero(found == self.between).tolist(), len(found)]
-            starts = [0, *[end + 1 for end in ends[:-1]]]
-            ids = found.tobytes()
-            self.update((w, ids[4 * a:4 * b]) for w, a, b in zip(some, starts, ends, strict=True))
-
-
-def tokenized(texts: Iterable[bytes], words: WordTokens, together: int = 1 << 20) -> Iterator[bytes]:
-    """Each text's token ids; texts are looked at in runs of about ``together`` bytes."""
-    waiting, size = [], 0
-    for text in texts:
-        # The vocabulary has no capitals, except in marks such as <|endoftext|>.
-        waiting.append((text if b"<|" in text else text.lower()).split())
-        size += len(text)
-        if size >= together:
-            words.learn(waiting)
-            yield from (b"".join(map(words.__getitem__, found)) for found in waiting)
-            waiting, size = [], 0
-    words.learn(waiting)
-    yield from (b"".join(map(words.__getitem__, found)) for found in waiting)
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    merges = tokenizer.model.tokenize
+    letters = str.maketrans(dict(enumerate(byte_letters())))
+
+    def ids(word: bytes) -> bytes:
+        # The vocabulary has no capitals, but special tokens are matched as written.
+        if word.isascii() and b"<|" not in word and word != word.lower():
+            return words[word.lower()]
+        stem = word.rstrip(MARKS)
+        if len(stem) < len(word) and stem[-1:].isalnum():
+            return words[stem] + words[word[len(stem):]]
+        text = word.decode("utf-8", "replace")
+        plain = text if word.isalpha() else unicodedata.normalize("NFC", text)
+        if plain.isalpha() and plain.islower():
+            spelled = plain if word.isalpha() else plain.encode().decode("latin-1").translate(letters)
+            return np.array([token.id for token in merges(spelled)], "<u4").tobytes()
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    words = WordCache(ids)
+    return words
+
+
+def token_ids(text: bytes, words: WordCache) -> bytes:
+    """A text's token ids."""
+    found = b"".join(map(words.__getitem__, text.split()))
+    words.trim()
+    return found
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, separator: int, capacity: int, part: int) -> DataFrame:
@@ -90,12 +78,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, separator: int, capacity: int
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(shared.value)
+        words = word_tokens(shared.value)
         end = separator.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], tokenized(batch["text"], words)):
-                ids += end
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                ids = token_ids(text, words) + end
                 size, start = len(ids) // 4, 0
                 while start < size:
                     left = size - start

@@ -86,3 +86,10 @@ def test_odd_messages(spark):
     assert set(kept) == {0, 6, 7}
     assert kept[6].ts is None
     assert kept[7].table == "br�and"
+
+
+def test_counting_changes_shuffles_no_messages(spark, small):
+    counts = C.changes(read_topic(spark, f"{small}/change_topic.parquet")).groupBy("table", "type").count()
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "first(" in line]
+    assert aggregates and not any("first(value" in line or "first(text" in line for line in aggregates)

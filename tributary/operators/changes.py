@@ -69,8 +69,11 @@ def changes(topic: DataFrame, dedup: bool = True) -> DataFrame:
     an object) for structural work.  Exact payload text is added by
     :func:`with_payload_text`, after filters and joins, so only the records
     that need values pay for it.
+
+    Records landed twice are dropped after parsing, so a query that uses only envelope
+    members shuffles those and not the messages.
     """
-    recs = classify_records(topic, dedup).where(F.col("reason").isNull())
+    recs = classify_records(topic, dedup=False).where(F.col("reason").isNull())
     rec = F.col("rec")
     parsed = recs.select(
         "partition", "offset", "timestamp", "key", "value", "text",
@@ -83,7 +86,7 @@ def changes(topic: DataFrame, dedup: bool = True) -> DataFrame:
         object_member(rec, "data").alias("data"),
         object_member(rec, "old").alias("old"),
     )
-    return parsed
+    return parsed.dropDuplicates(POSITION) if dedup else parsed
 
 
 def with_payload_text(df: DataFrame) -> DataFrame:
@@ -111,9 +114,9 @@ def parse_changes(topic: DataFrame) -> DataFrame:
 
 def malformed_changes(topic: DataFrame) -> DataFrame:
     """Records that are not one JSON object, with their decoded text and a reason."""
-    return classify_records(topic).where(F.col("reason").isNotNull()).select(
+    return classify_records(topic, dedup=False).where(F.col("reason").isNotNull()).select(
         "partition", "offset", F.col("text").alias("raw_text"), "reason"
-    )
+    ).dropDuplicates(POSITION)
 
 
 def upserts(parsed: DataFrame) -> DataFrame:

@@ -76,6 +76,20 @@ def test_links_connect_what_is_close(spark, crowded, segments, max_bits):
     assert group == _brute_components(ids, [f"{v:x}" for v in ids], max_bits)
 
 
+def test_crowded_links_on_both_sides_of_the_top_bit(spark):
+    signed = lambda v: v - (1 << 64) if v >> 63 else v
+    centre = random.Random(9).getrandbits(64)
+    values = [centre ^ (1 << 63) * (low % 2) ^ (1 << low) for low in range(12)]
+    frame = spark.createDataFrame([(signed(v),) for v in values], "bits long")
+    links = simhash.close_links(frame, 3, 3, crowded=1, chunk=100).collect()
+    assert all(1 <= ((r.x ^ r.y) % (1 << 64)).bit_count() <= 3 for r in links)
+    group = {signed(v): signed(v) for v in values}
+    for _ in values:
+        for r in links:
+            group[r.x] = group[r.y] = min(group[r.x], group[r.y])
+    assert len(set(group.values())) == 1
+
+
 def test_empty_table_and_null_ids(spark):
     schema = "doc_id long, text string"
     assert simhash.near_duplicates(spark.createDataFrame([], schema)).count() == 0

@@ -96,7 +96,8 @@ def _spanning_links(left: np.ndarray, right: np.ndarray, max_bits: int) -> list[
     while len(waiting):
         frontier, waiting = [waiting[0]], waiting[1:]
         while frontier and len(waiting):
-            near = np.bitwise_count(waiting ^ (node := frontier.pop())) <= max_bits
+            apart = waiting ^ (node := frontier.pop())
+            near = np.bitwise_count(apart.view(np.uint64)) <= max_bits  # of a signed number, only the absolute value's bits count
             reached = waiting[near]
             found += [(int(node), int(x)) for x in reached]
             frontier += list(reached)

@@ -47,3 +47,14 @@ def test_training_learns_what_follows():
     for _ in range(4):
         w, read = net.train(w, SHAPE, docs, count=16)
     assert read == 120 * 80 and net.log_likelihoods(w, SHAPE, docs).mean() > 0.4 * before
+
+
+def test_training_reads_long_documents_to_their_end():
+    w = net.initial_weights(SHAPE, np.ones(6), np.ones(2))
+    few = [np.repeat([0, 4], [50, 30])]  # its second word comes late
+    many = [np.zeros(20, int) for _ in range(60)] + [np.repeat([0, 4], [500, 30])]
+    for docs in (few, many):
+        after, read = net.train(w, SHAPE, docs)
+        assert read == sum(map(len, docs))
+        assert not np.array_equal(after["input"][4], w["input"][4])
+        assert net.log_likelihoods(after, SHAPE, [np.full(30, 4)])[0] != net.log_likelihoods(w, SHAPE, [np.full(30, 4)])[0]

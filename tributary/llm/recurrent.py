@@ -176,7 +176,11 @@ def _gradients(w: Weights, shape: Shape, tokens: np.ndarray, real: np.ndarray, f
 
 
 def train(w: Weights, shape: Shape, docs: list[np.ndarray], count: int = 48, window: int = 20, rate: float = 0.01) -> tuple[Weights, int]:
-    """Weights after one pass of truncated backpropagation through time, and the number of tokens read."""
+    """Weights after one pass of truncated backpropagation through time, and the number of tokens read.
+
+    Every document is read to its end.  A window with few lanes left makes a step that is smaller by
+    its share of tokens, so that each token weighs the same and the ends of long documents do not mislead.
+    """
     w = {k: v.copy() for k, v in w.items()}
     if not docs:
         return w, 0
@@ -184,14 +188,14 @@ def train(w: Weights, shape: Shape, docs: list[np.ndarray], count: int = 48, win
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     state = np.zeros((tokens.shape[1], shape.hidden), np.float32)
     for step, at in enumerate(range(0, len(tokens), window), 1):
-        part = slice(at, at + window)
+        active = int((owner[at] >= 0).sum())  # the lanes that have not ended
+        part, state = (slice(at, at + window), slice(0, active)), state[:active]
         real = owner[part] >= 0
-        if real.sum() < 0.2 * count * window and step > 1:
-            break  # only the ends of a few long documents are left: steps that small mislead
         g, state = _gradients(w, shape, tokens[part], real, first[part], state)
+        weight = rate * float(real.sum()) / (count * window)
         scale = min(1.0, 1.0 / (float(np.sqrt(sum((x * x).sum() for x in g.values()))) + 1e-9))
         for k, x in g.items():
             mean[k] += 0.1 * (x * scale - mean[k])
             square[k] += 0.01 * ((x * scale) ** 2 - square[k])
-            w[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)
+            w[k] -= weight * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)
     return w, int((owner >= 0).sum())

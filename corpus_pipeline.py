@@ -15,8 +15,14 @@ from tributary.workspace import new_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; those without any letter go.  Learns from the documents' own tags."""
-    return docs.where(language.language_of(spark, language.train(docs))["lang_pred"] != language.UNDETERMINED)
+    """Documents in a language; those without any letter go.  Learns from the documents' own tags.
+
+    Where the tags teach no language, every text with a letter stays.
+    """
+    model = language.train(docs)
+    if not model.families:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    return docs.where(language.language_of(spark, model)["lang_pred"] != language.UNDETERMINED)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

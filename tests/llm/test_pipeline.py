@@ -19,3 +19,10 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["language", "toxicity", "near_duplicates", "packing"]
     assert sorted(i for i in kept if i is not None and i not in (1, 200)) == sorted(set(range(160)) - insulted - {1})
     assert sum(i in (1, 200) for i in kept) == 1 and kept.count(None) == 1
+
+
+def test_untagged_documents_stay_if_they_have_letters(spark):
+    rows = [(1, "plain words", None), (2, "123 456 !", None), (3, None, None), (4, "漢字", None), (5, "", None), (None, "7 é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert {r.text for r in kept} == {"plain words", "漢字", "7 é"}

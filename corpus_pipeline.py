@@ -35,12 +35,15 @@ def not_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies (four-word shingles, at most four bits apart).
 
-    Rows are told apart by number, so that null and repeated ids do no harm.
+    Rows are told apart by number, so that null and repeated ids do no harm.  The numbered rows
+    are written once and read from there, because numbering again could number them differently.
     """
     number = "row_number"
     while number in docs.columns:
         number += "_"
-    rows = docs.withColumn(number, F.monotonically_increasing_id())
+    folder = new_folder(spark, "numbered")
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
     groups = simhash.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), shingle=4, max_bits=4)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(number))
     return rows.join(kept, number, "left_semi").drop(number)

@@ -1,10 +1,10 @@
+import random
+
 import corpus_pipeline
 
 
 def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     # Made-up documents: clean ones, copies, one with an insult and one without letters.
-    import random
-
     rng = random.Random(4)
     vocabulary = ["".join(rng.choices("abcdefghijklm", k=5)) for _ in range(500)]
     text = lambda: " ".join(rng.choices(vocabulary, k=80))
@@ -26,3 +26,19 @@ def test_untagged_documents_stay_if_they_have_letters(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, "").collect()
     assert {r.text for r in kept} == {"plain words", "漢字", "7 é"}
+
+
+def test_copies_are_found_when_files_are_split_differently_later(spark, tmp_path):
+    # Made-up documents, each twice, in files of different sizes.
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefghijklm", k=6)) for _ in range(60)) for _ in range(40)]
+    for i in range(8):
+        rows = [(j, texts[j % 40]) for j in range(i * 10, i * 10 + 10)]
+        spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/docs")
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        found = corpus_pipeline.one_of_each(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+        spark.conf.set("spark.sql.files.minPartitionNum", "8")
+        assert sorted(r.text for r in found.collect()) == sorted(texts)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")

@@ -64,7 +64,8 @@ def exact_search(table: DataFrame, queries: str, k: int, scale: float = 256.0, b
 
     ``table(vec_id, embedding)``; ``queries`` is a condition on vec_id.  Components count as
     floor(scale * x).  A query is compared with every row but those of its own id, in cells of
-    bounded size (one block of rows and one of queries).  Ties go to the smaller vec_id.
+    bounded size (one block of rows and one of queries).  Ties go to the smaller vec_id, and rows
+    repeated under one id count once.
     Null vectors and such with null or non-finite components take no part; zero vectors do.
     """
     rows, dimensions, count = valid_vectors(table)

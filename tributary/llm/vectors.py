@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 
 def valid_vectors(table: DataFrame) -> tuple[DataFrame, int, int]:
-    """``(vec_id, vector)`` as doubles, their number of dimensions and of rows.
+    """``(vec_id, vector)`` as doubles, one row per id, their number of dimensions and of rows.
 
     Vectors that are null or empty, hold null or non-finite components or differ from the
-    commonest length take no part, nor do rows without an id.
+    commonest length take no part, nor do rows without an id.  Of different vectors under one id,
+    the smallest in array order counts.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.where("vec_id IS NOT NULL AND size(vector) > 0").where(F.forall("vector", finite))
-    common = rows.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
+    sizes = rows.groupBy(F.size("vector").alias("d")).agg(F.count_distinct("vec_id").alias("ids"))
+    common = sizes.orderBy(F.desc("ids"), "d").first()
     if common is None:
         return rows, 0, 0
-    return rows.where(F.size("vector") == common["d"]), common["d"], common["count"]
+    single = rows.where(F.size("vector") == common["d"]).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return single, common["d"], common["ids"]
 
 
 def matrix(column: pd.Series, dimensions: int) -> np.ndarray:

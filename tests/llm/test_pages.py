@@ -30,5 +30,21 @@ def test_a_host_decides_for_its_pages(spark):
     assert got[0][1] == ("long text " * 50).strip()
 
 
+def test_titles_leads_and_sections_around_the_longest_part_stay(spark):
+    # Made-up pages whose text is mostly in one inner container.
+    body = "<div class='body'><p>" + "long text " * 50 + "</p></div>"
+    long = ("long text " * 50).strip()
+    layouts = [
+        ("<article><h1>Title</h1><div class='lead'>Lead</div>%s<ul><li>Last</li></ul></article>", f"Title\n\nLead\n\n{long}\n\nLast"),
+        ("<main><h1>Title</h1><article>%s</article><article class='teaser'><p>Other</p></article></main>", long),
+        ("<div class='x'>tip</div><div class='post'><h1>Title</h1><div><p>Lead</p></div>%s<section><ul><li>More</li></ul></section></div>",
+         f"Title\n\nLead\n\n{long}\n\nMore"),
+        ("<div class='post'>%s<div><h3><a href='/a'>Elsewhere</a></h3></div></div>", long),
+    ]
+    rows = [(i, f"http://h{i}.example/", f"<body>{layout % body}</body>") for i, (layout, _) in enumerate(layouts)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: text for i, (_, text) in enumerate(layouts)}
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0

@@ -1,8 +1,9 @@
 """Main text of web pages, by paths that a host's pages agree on.
 
 Pages of one host share their templates.  Each page is read into text blocks and the
-containers around them; the smallest container that holds nearly all of its running text is
-the page's proposal.  Its path of tags and classes, with numbers generalised, is a vote.
+containers around them.  The smallest container that holds nearly all of its running text is
+found first; the page's proposal is the outermost one around it that adds only parts of the same
+article, such as its title, lead or a further section.  Its path of tags and classes, with numbers generalised, is a vote.
 Spark counts the votes of each host, and every page is read again with the winning paths, so
 that pages with little text or much around it are cut where their siblings are.
 """
@@ -33,6 +34,8 @@ CONTAINERS = set("html body main article section div center table tbody ul ol dl
 # Elements whose text is a block of its own.
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr blockquote pre address hr td figcaption caption thead tfoot summary".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Blocks that belong to the article they stand beside; loose text, lists and tables may be anything.
+PARTS = set("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption".split())
 # Elements that never hold article text.
 ASIDE = set("head nav header footer aside form button dialog menu label fieldset audio video canvas".split())
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
@@ -70,9 +73,11 @@ class Page:
     def __init__(self, html: str):
         self.paths, self.parents = [""], [-1]
         self.blocks: list[tuple[str, int, int]] = []  # text, container, letters outside links
+        self.kinds: list[str] = []  # the element of each block, empty for loose text
         open_tags: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, within an aside
         text: list[str] = []
         outside = links = 0
+        kind = ""
 
         def flush() -> None:
             nonlocal outside
@@ -80,6 +85,7 @@ class Page:
                 joined = " ".join(unescape("".join(text)).split())
                 if joined:
                     self.blocks.append((joined, open_tags[-1][1], outside))
+                    self.kinds.append(kind)
                 text.clear()
             outside = 0
 
@@ -102,6 +108,7 @@ class Page:
                 read(" ")
             if tag in BLOCKS and tag != "td":
                 flush()
+                kind = "" if token["end"] else tag
             if token["end"]:
                 for depth in range(len(open_tags) - 1, 0, -1):
                     if open_tags[depth][0] == tag:
@@ -128,7 +135,7 @@ class Page:
         flush()
 
     def proposal(self, share: float = 0.85) -> str | None:
-        """The path of the smallest container with at least this share of the page's text outside links."""
+        """The path of the article around the smallest container with at least this share of the page's text outside links."""
         held = [0] * len(self.paths)
         for _, container, letters in self.blocks:
             while container >= 0:
@@ -136,7 +143,34 @@ class Page:
                 container = self.parents[container]
         if not held[0]:
             return None
-        return self.paths[max(i for i, letters in enumerate(held) if letters >= share * held[0])]
+        return self.paths[self._article(max(i for i, letters in enumerate(held) if letters >= share * held[0]))]
+
+    def _article(self, dense: int) -> int:
+        """The outermost container around a dense one that adds only parts of its article.
+
+        All that an article element holds is its article.  Elsewhere, sections and figures count, and so
+        do headings and paragraphs that are more than links.  A container that adds nothing is not taken.
+        """
+        tags = [path.rpartition("/")[2].partition(".")[0] for path in self.paths]
+        around = [dense]
+        while self.parents[around[-1]] >= 0:
+            around.append(self.parents[around[-1]])
+        meets, counts = list(range(len(tags))), ["parts"] * len(tags)  # where each container joins those around, and what of it counts
+        for i in sorted(set(meets) - set(around)):
+            parent = self.parents[i]
+            meets[i], counts[i] = meets[parent], counts[parent]
+            if counts[i] == "parts" and tags[i] != "div":
+                counts[i] = "all" if tags[i] in ("section", "figure") else "nothing"
+        fits: dict[int, bool] = {}
+        for (_, container, letters), kind in zip(self.blocks, self.kinds):
+            fit = counts[container] == "all" or counts[container] == "parts" and kind in PARTS and letters > 0
+            fits[meets[container]] = fits.get(meets[container], True) and fit
+        chosen = max((n for n, i in enumerate(around) if tags[i] == "article"), default=0)
+        for n in range(chosen + 1, len(around)):
+            if not fits.get(around[n], True):
+                break
+            chosen = n if around[n] in fits else chosen
+        return around[chosen]
 
     def text(self, winners: list[str]) -> str:
         """Blocks within the first winning path that the page has, or else within its own proposal."""

@@ -3,8 +3,8 @@
 Three things are learned from the training documents: how often every word occurs, how words
 are spelled, and what follows what.  Counts cover every training document.  Frequent words are
 sent to all tasks; the others stay in Spark and are joined to the documents that use them.
-The recurrent network is fitted on a fixed share of the training documents, by replicas that
-read their own partitions and are averaged after each pass, so its work grows with the corpus.
+The recurrent network is fitted on every training document once, in several turns, by replicas
+that read their own partitions and are averaged after each turn.
 
 A frequent word gets its probability from the network; a rarer one gets its class's from the
 network and its share of the class from the counts; a word that training never saw gets its
@@ -119,9 +119,9 @@ def _tokens(text: bytes, tokens: WordCache) -> np.ndarray:
     return np.fromiter(map(tokens.__getitem__, words), np.int64, len(words))
 
 
-def fit_network(texts: DataFrame, frequent: dict[bytes, int], weights: recurrent.Weights, shape: recurrent.Shape, share: float,
-                passes: int) -> recurrent.Weights:
-    """Passes over this share of ``texts(dice, text)``, a different part each, with replicas averaged after each."""
+def fit_network(texts: DataFrame, frequent: dict[bytes, int], weights: recurrent.Weights, shape: recurrent.Shape,
+                turns: int) -> recurrent.Weights:
+    """One pass over ``texts(dice, text)`` in turns, a different part each, with replicas averaged after each."""
     context = texts.sparkSession.sparkContext
 
     def average(rows: pd.DataFrame) -> pd.DataFrame:
@@ -132,7 +132,7 @@ def fit_network(texts: DataFrame, frequent: dict[bytes, int], weights: recurrent
                 mean[k] = mean.get(k, 0) + v * np.float32(tokens / total)
         return pd.DataFrame({"tokens": [total], "weights": [pickle.dumps(mean)]})
 
-    for turn in range(passes):
+    for turn in range(turns):
         shared = context.broadcast((frequent, weights))
 
         def replica(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
@@ -146,7 +146,7 @@ def fit_network(texts: DataFrame, frequent: dict[bytes, int], weights: recurrent
             if read:
                 yield pd.DataFrame({"tokens": [read], "weights": [pickle.dumps(own)]})
 
-        part = F.col("dice").between(share * turn / passes, share * (turn + 1) / passes - 1e-9)
+        part = F.floor(F.col("dice") * turns) == turn
         replicas = texts.where(part).select("text").mapInPandas(replica, "tokens long, weights binary")
         grouped = replicas.groupBy((F.spark_partition_id() % 32).alias("few")).applyInPandas(average, "tokens long, weights binary")
         found = grouped.toPandas()  # at most 32 rows of fixed size
@@ -155,8 +155,8 @@ def fit_network(texts: DataFrame, frequent: dict[bytes, int], weights: recurrent
     return weights
 
 
-def score_documents(docs: DataFrame, training: str = "true", listed_words: int = 150_000, share: float = 0.1, least_tokens: int = 400_000,
-                    passes: int = 3, shape: recurrent.Shape | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, training: str = "true", listed_words: int = 150_000, turns: int = 3,
+                    shape: recurrent.Shape | None = None) -> DataFrame:
     """Log10-likelihood of every row of ``docs(doc_id, text)``, learned from the rows that meet ``training``.
 
     Returns ``doc_id``; ``training``; ``n_tokens`` (words and one end); ``n_known``, those that
@@ -164,8 +164,7 @@ def score_documents(docs: DataFrame, training: str = "true", listed_words: int =
     each; and ``score`` under the model.  Null and empty texts are an end alone.  Repeated rows
     and null ids are scored like others (a null id is never a training row).  Without training
     texts nothing is known, and both scores rest on new words alone.  ``listed_words`` bounds the
-    words sent to every task; ``share`` of the training documents (more in a small corpus, up to
-    ``least_tokens``) fit the network.
+    words sent to every task; the network reads the training documents in so many ``turns``.
     """
     shape = shape or recurrent.Shape()
     spark = docs.sparkSession
@@ -195,7 +194,7 @@ def score_documents(docs: DataFrame, training: str = "true", listed_words: int =
     new_share = np.log10((discount * types + 1) / whole) - np.log10((types + 1) / (types + 1).sum())
 
     weights = recurrent.initial_weights(shape, frequent_counts, mass + discount)
-    weights = fit_network(trained.select("dice", "text"), frequent, weights, shape, min(1.0, max(share, least_tokens / max(1, tokens))), passes)
+    weights = fit_network(trained.select("dice", "text"), frequent, weights, shape, turns)
     spelling = learn_spelling(counts)
     shared = spark.sparkContext.broadcast((words, frequent, weights))
     unit = np.log10(tokens + kinds + 1)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from tributary.operators import changes as C
 from tributary.sources.topics import read_topic
 
-from conftest import topic_rows
+from landed_rows import topic_rows
 
 UPSERTS = {"insert", "update", "bootstrap-insert"}
 

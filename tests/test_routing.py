@@ -11,7 +11,7 @@ from tributary.operators import routing as RT
 from tributary.operators import rules as R
 from tributary.sources.topics import read_topic
 
-from conftest import topic_rows
+from landed_rows import topic_rows
 
 UPSERTS = {"insert", "update", "bootstrap-insert"}
 

@@ -4,7 +4,7 @@ import json
 
 from tributary.operators import rules as R
 
-from conftest import topic_rows
+from landed_rows import topic_rows
 
 
 def _event(op, after=None, before=None, ts_ms=0):

@@ -4,7 +4,7 @@ import json
 import os
 import shutil
 
-from conftest import topic_rows
+from landed_rows import topic_rows
 from pyspark.sql import functions as F
 
 from tributary.operators import dimensions as DIM

@@ -2,7 +2,7 @@
 
 import json
 
-from conftest import topic_rows
+from landed_rows import topic_rows
 from tributary.plans.dimension_job import run_dimension_job
 from tributary.sinks.tables import write_dimensions
 

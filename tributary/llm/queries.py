@@ -8,8 +8,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tributary.llm import bpe, impact, language, licences, neighbours, packing, pages, scoring, simhash, toxicity
+from tributary.llm import (
+    alignment, bpe, impact, language, licences, neighbours, packing, pages, scoring, simhash, token_counts, toxicity, whitening,
+)
 from tributary.llm.text import in_fold
 
 
@@ -17,9 +20,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """The word-level BPE vocabulary file, read once where Spark's driver runs."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+def vocabulary(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file (the word-level BPE unless named), read once where Spark's driver runs."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -77,3 +80,22 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log-likelihood, learned from documents outside a held-out seventh."""
     found = scoring.score_documents(_table(spark, data_dir, "documents"), training="crc32(string(doc_id)) % 7 <> 2")
     return found.withColumn("training", ~found["training"]).withColumnRenamed("training", "held_out")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every vector, each distinct vector weighing one."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model match in every document."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return alignment.align_tokens(_table(spark, data_dir, "documents"), vocabulary(tokenizers, "byte_bpe_50k.json"), pieces)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds 512 tokens."""
+    return token_counts.count_tokens(
+        _table(spark, data_dir, "documents"), vocabulary(tokenizers, "byte_bpe_50k.json"), limit=512)

@@ -9,6 +9,8 @@ folder of Parquet files that carries Kafka's record columns: ``key`` and
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -37,6 +39,15 @@ RECORD_SCHEMA = StructType(
 POSITION = ["partition", "offset"]
 
 
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic of a message broker; jobs take one wherever they take the path of a landed folder."""
+
+    servers: str
+    name: str
+    options: dict[str, str] = field(default_factory=dict)
+
+
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """A landed topic folder (or Parquet file) as a batch DataFrame of records."""
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
@@ -81,6 +92,21 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting: s
     return reader.load().select(*[f.name for f in RECORD_SCHEMA.fields])
 
 
+def open_stream(spark: SparkSession, source: str | KafkaTopic, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A broker topic from its start, or a landed folder, as a stream of records."""
+    if isinstance(source, KafkaTopic):
+        return read_kafka_stream(spark, source.servers, source.name, "earliest", **source.options)
+    return read_topic_stream(spark, source, max_files_per_trigger)
+
+
+def read_all(spark: SparkSession, source: str | KafkaTopic) -> DataFrame:
+    """What a broker topic or a landed folder holds now."""
+    if not isinstance(source, KafkaTopic):
+        return read_topic(spark, source)
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", source.servers).option("subscribe", source.name)
+    return reader.options(**source.options).load().select(*RECORD_SCHEMA.names)
+
+
 def distinct_records(topic: DataFrame) -> DataFrame:
     """One row per ``(partition, offset)``: rows landed twice are the same record."""
     return topic.dropDuplicates(POSITION)

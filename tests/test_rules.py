@@ -43,7 +43,7 @@ def test_rule_pipeline(spark):
     assert rejects == {4: "null_columns", 5: "composite_key", 6: "bad_name"}
     current = {r.source_table: r for r in R.current_rules(feed).collect()}
     assert set(current) == {"store"}
-    assert current["store"].columns == ["id", "city"] and current["store"].set_offset == 9
+    assert current["store"].columns == ["id", "city"] and current["store"].set_offset == 3
     versions = sorted(
         ((r.source_table, r.valid_from_ms, r.valid_to_ms, tuple(r.columns)) for r in R.rule_validity_intervals(feed).collect()),
         key=lambda x: (x[0], x[1] or -1),

@@ -123,7 +123,7 @@ def route_for_database(parsed: DataFrame, rules: DataFrame, database: str) -> Da
 
 
 def match_versions(parsed: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
-    """Kept changes with data and ts joined to the rule version in force at ``ts * 1000``.
+    """Kept changes with data and ts joined to the rule version in force at ``ts_ms``, or ``ts * 1000`` without it.
 
     The version side is bounded by the number of rule edits and is broadcast;
     the interval test runs inside the broadcast hash join on the table name.
@@ -135,7 +135,7 @@ def match_versions(parsed: DataFrame, versions: DataFrame, how: str = "inner") -
         )
     )
     c = upserts(parsed).where(F.col("data").isNotNull() & F.col("ts").isNotNull())
-    t = F.col("ts") * 1000
+    t = F.col("ts_ms") if "ts_ms" in parsed.columns else F.col("ts") * 1000
     cond = (
         (F.col("table") == F.col("rule_table"))
         & (F.col("rule_valid_from_ms").isNull() | (F.col("rule_valid_from_ms") <= t))

@@ -155,9 +155,17 @@ def rule_type() -> str:
     return "struct<sink_table:string,columns:array<string>,sink_pk:string,sink_extend:string>"
 
 
+def _effective_events(feed: DataFrame) -> DataFrame:
+    """The rule events that change a rule: an identical rule sent again neither starts nor ends anything."""
+    by_table = Window.partitionBy("source_table").orderBy("partition", "offset")
+    prev = F.lag(F.struct("action", "rule")).over(by_table)
+    same = (F.col("action") == "set") & (prev.getField("action") == "set") & (prev.getField("rule") == F.col("rule"))
+    return rule_events(feed).withColumn("no_op", F.coalesce(same, F.lit(False))).where(~F.col("no_op")).drop("no_op")
+
+
 def current_rules(feed: DataFrame) -> DataFrame:
     """The rule in force per source table after the whole feed, and the offset that set it."""
-    last = rule_events(feed).groupBy("source_table").agg(
+    last = _effective_events(feed).groupBy("source_table").agg(
         F.max_by(F.struct("action", "rule", "offset"), F.struct("partition", "offset")).alias("last")
     )
     return last.where(F.col("last.action") == "set").select(
@@ -177,15 +185,7 @@ def rule_validity_intervals(feed: DataFrame) -> DataFrame:
     (op ``r``) are in force from the beginning of time (``valid_from_ms`` null).
     """
     by_table = Window.partitionBy("source_table").orderBy("partition", "offset")
-    events = rule_events(feed)
-    prev = F.lag(F.struct("action", "rule")).over(by_table)
-    effective = events.withColumn(
-        "no_op",
-        (F.col("action") == "set") & F.coalesce(
-            (prev.getField("action") == "set") & (prev.getField("rule") == F.col("rule")), F.lit(False)
-        ),
-    ).where(~F.col("no_op"))
-    versions = effective.withColumn("valid_to_ms", F.lead("source_ts_ms").over(by_table))
+    versions = _effective_events(feed).withColumn("valid_to_ms", F.lead("source_ts_ms").over(by_table))
     return versions.where(F.col("action") == "set").select(
         "source_table",
         F.col("rule.sink_table").alias("sink_table"),

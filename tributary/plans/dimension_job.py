@@ -33,7 +33,7 @@ from tributary.operators import rules as R
 from tributary.sinks.files import write_batch, write_folder
 from tributary.sinks.tables import provision_tables, write_dimensions
 from tributary.sources.topics import POSITION, RECORD_SCHEMA, read_topic_stream
-from tributary.streaming.jobs import _batch_exists, _finish, _start
+from tributary.streaming.jobs import batch_exists, _finish, _start
 
 CELL_COLUMNS = ["partition", "offset", "sink_table", "type", "pk_value", "column_name", "column_value"]
 
@@ -84,7 +84,7 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
     def handle(df: DataFrame, batch_id: int) -> None:
         feed = spark.read.schema(RECORD_SCHEMA).parquet(f"{rule_log}/batch_id=*")
         used = f"{out}/_versions/batch_id={batch_id}"
-        if not _batch_exists(spark, used):
+        if not batch_exists(spark, used):
             write_batch(R.rule_validity_intervals(feed), f"{out}/_versions", batch_id)
         versions = spark.read.parquet(used)
         write_folder(R.rule_rejects(feed), f"{out}/rule_rejects")
@@ -118,6 +118,6 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
                f"{checkpoints}/changes", available_now, "dimension_job")
     _finish(q, available_now)
     result = DimensionJobResult(spark, out, q, rules_query, namespace)
-    if namespace and available_now and _batch_exists(spark, f"{out}/latest/batch_id=0"):
+    if namespace and available_now and batch_exists(spark, f"{out}/latest/batch_id=0"):
         result.publish_tables()
     return result

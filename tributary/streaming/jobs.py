@@ -47,7 +47,7 @@ def _finish(q: StreamingQuery, available_now: bool) -> StreamingQuery:
     return q
 
 
-def _batch_exists(spark: SparkSession, path: str) -> bool:
+def batch_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")  # a folder without it was only half written
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -222,7 +222,7 @@ def run_dedup_redelivered(spark: SparkSession, source: str, sink: str, checkpoin
             F.sha2(F.col("key"), 256).alias("kd"), F.sha2(F.col("value"), 256).alias("vd"),
         ).withColumn("is_state", F.lit(False))
         prev = f"{state_root}/batch_id={batch_id - 1}"
-        if batch_id > 0 and _batch_exists(spark, prev):
+        if batch_id > 0 and batch_exists(spark, prev):
             st = spark.read.parquet(prev).select(
                 F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
                 F.col("last_ts").alias("timestamp"), F.lit(None).cast("string").alias("table"),
@@ -263,7 +263,7 @@ def run_route_live_rules(spark: SparkSession, change_source: str, rule_source: s
 
     def handle(df: DataFrame, batch_id: int) -> None:
         used = f"{sink}/_rules/batch_id={batch_id}"
-        if _batch_exists(spark, used):
+        if batch_exists(spark, used):
             rules = spark.read.parquet(used)
         else:
             rules = R.current_rules(read_topic(spark, rule_source))

@@ -39,6 +39,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder (and those above it) unless it exists, wherever Spark's file systems reach."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(at)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared work folder and cut its lineage.
 

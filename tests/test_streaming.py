@@ -70,6 +70,11 @@ def test_late_records_are_counted_in_any_order(spark, tmp_path):
         S.run_windowed_counts(spark, topic, out, ck, available_now=True)
     got = {r.window_start.timestamp(): r.records for r in S.windowed_counts_output(spark, out).collect()}
     assert got == {20 * day: 4, 3 * day: 1}
+    # Copies that land much later, among new records, count no second time; what is stored does not grow with records.
+    topic_rows(spark, [*batches[0], *[_change(table="a", ts=20 * day)] * 5]).write.mode("append").parquet(topic)
+    S.run_windowed_counts(spark, topic, out, ck, available_now=True)
+    got = {r.window_start.timestamp(): r.records for r in S.windowed_counts_output(spark, out).collect()}
+    assert got == {20 * day: 9, 3 * day: 1}
 
 
 def test_every_upsert_reaches_one_output_of_the_dimension_job(spark, small, tmp_path):

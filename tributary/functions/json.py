@@ -14,7 +14,7 @@ values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import JSON_SPACE
@@ -24,15 +24,29 @@ def _path(*names: str) -> str:
     return "$" + "".join("['" + n.replace("'", "\\'") + "']" for n in names)
 
 
-def one_json_value(text: Column) -> Column:
+def computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once a row.
+
+    Catalyst copies a plain column's expression into every filter and projection that uses it,
+    and each copy parses the text again.  It does not look into a generator.
+    """
+    return df.select("*", F.explode_outer(F.array(value)).alias(name))
+
+
+def wrapped_json(text: Column) -> Column:
+    """``text`` parsed as the first element of an array, with the text's hash behind it."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def one_json_value(text: Column, wrapped: Column | None = None) -> Column:
     """Variant of ``text`` when it holds exactly one JSON value, else null.
 
-    The parser ignores what follows a complete value.  So the text is put into an
-    array with its hash behind it: only if the text is one whole value does the
-    hash come out as the second element, with nothing after it.
+    The parser ignores what follows a complete value.  But only if the text is one whole value
+    does its hash come out as the second element of ``wrapped`` (``wrapped_json(text)``, where a
+    caller has it already), with nothing after it.
     """
     check = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    wrapped = wrapped_json(text) if wrapped is None else wrapped
     second = F.try_variant_get(wrapped, "$[1]", "bigint")
     single = (second == check) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
@@ -43,9 +57,15 @@ def starts_object(text: Column) -> Column:
     return text.rlike("^[" + JSON_SPACE.replace("\t", "\\t").replace("\n", "\\n").replace("\r", "\\r") + "]*\\{")
 
 
-def json_object(text: Column) -> Column:
+def json_object(text: Column, wrapped: Column | None = None) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else null."""
-    return F.when(starts_object(text), one_json_value(text))
+    return F.when(starts_object(text), one_json_value(text, wrapped))
+
+
+def with_json_object(df: DataFrame, name: str = "rec", text: str = "text") -> DataFrame:
+    """Add the column's JSON object, and as ``wrapped`` what it was taken from, parsing the text once."""
+    wrapped = computed(df, "wrapped", wrapped_json(F.col(text)))
+    return computed(wrapped, name, json_object(F.col(text), F.col("wrapped")))
 
 
 def member(v: Column, *names: str) -> Column:
@@ -149,6 +169,12 @@ def _member_text(value: Column) -> Column:
         value.rlike(r"^[{\[]"), _plain_json(value)).otherwise(value)
 
 
+def with_member_texts(df: DataFrame, text: str, names: list[str], maps: bool = True, whole: bool = True) -> DataFrame:
+    """Add ``exact``, the struct of :func:`member_texts` (only its maps or whole texts if asked), read once a row."""
+    quoted = computed(df, "quoted", _quote_numbers(F.col(text)))
+    return computed(quoted, "exact", _member_structs(F.col("quoted"), names, maps, whole)).drop("quoted")
+
+
 def member_texts(text: Column, *names: str) -> Column:
     """For each object member in ``names``: its members as exact text, and its compact JSON.
 
@@ -157,11 +183,16 @@ def member_texts(text: Column, *names: str) -> Column:
     unescaped, numbers keep their literal digits, JSON null is SQL null and
     nested objects and arrays are compact JSON.  Half of a surrogate pair reads ``?``.
     """
-    quoted = _quote_numbers(text)
+    return _member_structs(_quote_numbers(text), names)
+
+
+def _member_structs(quoted: Column, names, with_maps: bool = True, with_whole: bool = True) -> Column:
     maps = F.from_json(quoted, ", ".join(f"`{n}` map<string,string>" for n in names))
     whole = F.from_json(quoted, ", ".join(f"`{n}` string" for n in names))
     fields = []
     for n in names:
-        fields.append(F.transform_values(maps[n], lambda _, v: _member_text(v)).alias(n))
-        fields.append(F.when(maps[n].isNotNull(), _plain_json(whole[n])).alias(n + "_json"))
+        if with_maps:
+            fields.append(F.transform_values(maps[n], lambda _, v: _member_text(v)).alias(n))
+        if with_whole:
+            fields.append(F.when(maps[n].isNotNull(), _plain_json(whole[n])).alias(n + "_json"))
     return F.struct(*fields)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tributary.functions.json import (
     integer_member,
     is_true_member,
-    json_object,
-    member_texts,
     object_member,
     one_json_value,
     string_member,
+    with_json_object,
+    with_member_texts,
 )
 from tributary.functions.text import utf8_text
 from tributary.sources.topics import POSITION
@@ -32,12 +32,12 @@ PARSED_COLUMNS = [
 ]
 
 
-def _reason(value: Column, text: Column, rec: Column) -> Column:
+def _reason(value: Column, text: Column, rec: Column, wrapped: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
         .when(text.rlike(r"(?U)^\s*$"), "empty")
         .when(rec.isNotNull(), F.lit(None).cast("string"))
-        .when(one_json_value(text).isNotNull(), "not_object")
+        .when(one_json_value(text, wrapped).isNotNull(), "not_object")
         .otherwise("invalid_json")
     )
 
@@ -53,11 +53,8 @@ def classify_records(topic: DataFrame, dedup: bool = True) -> DataFrame:
     recs = topic.select("key", "value", "partition", "offset", "timestamp", text.alias("text"))
     if dedup:
         recs = recs.dropDuplicates(POSITION)
-    return (
-        recs
-        .withColumn("rec", json_object(F.col("text")))
-        .withColumn("reason", _reason(F.col("value"), F.col("text"), F.col("rec")))
-    )
+    reason = _reason(F.col("value"), F.col("text"), F.col("rec"), F.col("wrapped"))
+    return with_json_object(recs).withColumn("reason", reason).drop("wrapped")
 
 
 def changes(topic: DataFrame, dedup: bool = True) -> DataFrame:
@@ -89,6 +86,13 @@ def changes(topic: DataFrame, dedup: bool = True) -> DataFrame:
     return parsed.dropDuplicates(POSITION) if dedup else parsed
 
 
+def with_data_text(df: DataFrame) -> DataFrame:
+    """Add only ``data_text`` of what :func:`with_payload_text` adds."""
+    if "data_text" in df.columns:
+        return df
+    return with_member_texts(df, "text", ["data"], whole=False).withColumn("data_text", F.col("exact.data")).drop("exact")
+
+
 def with_payload_text(df: DataFrame) -> DataFrame:
     """Add ``data_text``/``old_text`` (``MAP<STRING,STRING>`` of exact member text) and
     ``data_json``/``old_json`` (compact JSON) from the message ``text``.
@@ -97,13 +101,12 @@ def with_payload_text(df: DataFrame) -> DataFrame:
     """
     if "data_text" in df.columns:
         return df
-    exact = member_texts(F.col("text"), "data", "old")
-    return df.withColumn("_exact", exact).select(
-        *[c for c in df.columns],
-        F.col("_exact.data").alias("data_text"),
-        F.col("_exact.data_json").alias("data_json"),
-        F.col("_exact.old").alias("old_text"),
-        F.col("_exact.old_json").alias("old_json"),
+    return with_member_texts(df, "text", ["data", "old"]).select(
+        *df.columns,
+        F.col("exact.data").alias("data_text"),
+        F.col("exact.data_json").alias("data_json"),
+        F.col("exact.old").alias("old_text"),
+        F.col("exact.old_json").alias("old_json"),
     )
 
 

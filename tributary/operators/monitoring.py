@@ -238,7 +238,7 @@ def key_change_sessions(parsed: DataFrame, gap_s: int = 1800) -> DataFrame:
     """
     keys = ["database", "table", "id_text"]
     rows = parsed.where(F.col("table").isNotNull() & F.col("ts").isNotNull()).select(
-        F.coalesce("database", F.lit("")).alias("db_key"), "database", "table", id_json(parsed).alias("id_text"), "ts"
+        F.coalesce(F.concat(F.lit("="), "database"), F.lit("")).alias("db_key"), "database", "table", id_json(parsed).alias("id_text"), "ts"
     ).where(F.col("id_text").isNotNull())
     per_second = materialize(
         rows.groupBy("db_key", "database", "table", "id_text", "ts").agg(F.count(F.lit(1)).alias("n"))

@@ -4,6 +4,9 @@ The change side is the large, partitioned stream; the rule side is bounded by
 the number of rules (or rule versions), so every join here is a checked
 broadcast: one pass over the changes, no shuffle of the change side.
 
+Records landed twice are routed twice; what returns one row per change drops the copies at the
+end, when a row is cut down to its kept columns, so whole messages are never shuffled.
+
 Inputs are the internal frames of :mod:`tributary.operators.changes`
 (``changes``) and :mod:`tributary.operators.rules` (``current_rules`` or
 ``rule_validity_intervals``).
@@ -15,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.joins import broadcast_if_small
-from tributary.operators.changes import upserts, with_payload_text
+from tributary.operators.changes import upserts, with_data_text
+from tributary.sources.topics import POSITION
 
 
 def _kept_names(data, columns):
@@ -42,7 +46,7 @@ def routed(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     Adds ``kept`` (the pruned exact-text map), ``kept_columns`` (its sorted
     names) and ``pk_value`` (text of the member named by the rule's key).
     """
-    m = with_payload_text(match_rules(parsed.where(F.col("data").isNotNull()), rules))
+    m = with_data_text(match_rules(parsed.where(F.col("data").isNotNull()), rules))
     return m.select(
         "*",
         _pruned(F.col("data_text"), F.col("columns")).alias("kept"),
@@ -54,7 +58,7 @@ def routed(parsed: DataFrame, rules: DataFrame) -> DataFrame:
 def route_changes(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     return routed(parsed, rules).select(
         "partition", "offset", "table", "type", "sink_table", "kept_columns"
-    )
+    ).dropDuplicates(POSITION)
 
 
 def unrouted_changes(parsed: DataFrame, rules: DataFrame) -> DataFrame:
@@ -72,16 +76,14 @@ def tag_sink_table(parsed: DataFrame, rules: DataFrame) -> DataFrame:
 
 def prune_columns(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per matched change and kept data member with its exact text."""
-    m = with_payload_text(match_rules(parsed, rules))
-    return m.select(
-        "partition", "offset",
-        F.explode(_pruned(F.col("data_text"), F.col("columns"))).alias("column_name", "column_value"),
-    )
+    m = with_data_text(match_rules(parsed, rules))
+    kept = m.select("partition", "offset", _pruned(F.col("data_text"), F.col("columns")).alias("kept")).dropDuplicates(POSITION)
+    return kept.select("partition", "offset", F.explode("kept").alias("column_name", "column_value"))
 
 
 def routed_exploded(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per routed change and kept column: the dimension cells the feed produces."""
-    r = routed(parsed, rules)
+    r = routed(parsed, rules).select("partition", "offset", "sink_table", "type", "pk_value", "kept").dropDuplicates(POSITION)
     return r.select(
         "partition", "offset", "sink_table", "type", "pk_value",
         F.explode("kept").alias("column_name", "column_value"),
@@ -144,7 +146,7 @@ def match_versions(parsed: DataFrame, versions: DataFrame, how: str = "inner") -
     m = c.join(v, cond, how)
     if how == "left_anti":
         return m
-    m = with_payload_text(m.drop("rule_table"))
+    m = with_data_text(m.drop("rule_table"))
     return m.select(
         "*",
         _pruned(F.col("data_text"), F.col("columns")).alias("kept"),

@@ -6,11 +6,12 @@ change stream starts, and later rules follow; the change stream runs one
 
 1. reads the rule versions from the rule log (and stores the versions it used,
    so a replayed batch routes exactly as before),
-2. provisions every rule's target table (optional),
+2. shows every rule's target table in the catalog (optional),
 3. quarantines malformed records with a reason,
 4. writes refused rules, rejected changes (without data, key or time) and unrouted
    changes (for replay),
-5. writes one row per routed change and kept column, and the latest row per dimension key.
+5. writes one row per routed change and kept column, and merges the latest row per key into
+   the dimension tables, of which only the buckets with changes are rewritten.
 
 Every insert or update thus ends up in exactly one of cells, rejects and unrouted.
 
@@ -31,10 +32,13 @@ from tributary.operators import dimensions as DIM
 from tributary.operators import routing as RT
 from tributary.operators import rules as R
 from tributary.sinks.files import write_batch, write_folder
-from tributary.sinks.tables import provision_tables, write_dimensions
-from tributary.sources.topics import POSITION, RECORD_SCHEMA, read_topic_stream
+from tributary.sinks.keyed import KeyedTables
+from tributary.sinks.tables import publish_dimensions
+from tributary.sources.topics import POSITION, RECORD_SCHEMA, read_topic_stream, spread
 from tributary.streaming.jobs import batch_exists, _finish, _start
 
+DIMENSION_ROW = "sink_table string, pk_value string, timestamp timestamp, partition int, offset long, kept map<string,string>"
+
 CELL_COLUMNS = ["partition", "offset", "sink_table", "type", "pk_value", "column_name", "column_value"]
 
 
@@ -44,7 +48,7 @@ class DimensionJobResult:
     out: str
     changes: StreamingQuery
     rules: StreamingQuery
-    namespace: str | None = None
+    tables: KeyedTables
 
     def cells(self) -> DataFrame:
         """One row per routed change and kept column, across all batches."""
@@ -55,21 +59,13 @@ class DimensionJobResult:
         """A side output: ``quarantine``, ``rule_rejects``, ``change_rejects`` or ``unrouted``."""
         return self.spark.read.parquet(f"{self.out}/{name}")
 
-    def publish_tables(self) -> None:
-        """Fill the tables of ``namespace`` with the latest row per key of all batches so far.
-
-        A finished job has done this; a running service calls it as often as readers need.
-        """
-        feed = self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.out}/rule_log/batch_id=*")
-        latest = DIM.latest_per_key(self.spark.read.parquet(f"{self.out}/latest"))
-        write_dimensions(latest, R.provision_plan(feed), self.namespace, f"{self.out}/tables")
-
 
 def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str, out: str, checkpoints: str,
                       namespace: str | None = None, available_now: bool = False,
-                      max_files_per_trigger: int | None = None) -> DimensionJobResult:
+                      max_files_per_trigger: int | None = None, buckets: int = 16) -> DimensionJobResult:
     """Start (or resume) the dimension job; see the module docstring for what it writes under ``out``."""
     rule_log = f"{out}/rule_log"
+    tables = KeyedTables(spark, f"{out}/tables", DIMENSION_ROW, "sink_table", ["pk_value"], DIM.ARRIVAL, buckets)
 
     def land_rules(df: DataFrame, batch_id: int) -> None:
         write_batch(df, rule_log, batch_id)
@@ -88,9 +84,7 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
             write_batch(R.rule_validity_intervals(feed), f"{out}/_versions", batch_id)
         versions = spark.read.parquet(used)
         write_folder(R.rule_rejects(feed), f"{out}/rule_rejects")
-        if namespace:
-            provision_tables(spark, R.provision_plan(feed), namespace, f"{out}/tables")
-        df = df.persist()
+        df = spread(df).persist()
         try:
             write_batch(C.malformed_changes(df), f"{out}/quarantine", batch_id)
             parsed = C.changes(df)
@@ -99,7 +93,7 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
                 *POSITION, "sink_table", "type", "pk_value", F.explode("kept").alias("column_name", "column_value")
             )
             write_batch(cells, f"{out}/cells", batch_id)
-            write_batch(DIM.latest_per_key(m.where(F.col("pk_value").isNotNull())), f"{out}/latest", batch_id)
+            tables.merge(m.where(F.col("pk_value").isNotNull()).select(*tables.schema.names), batch_id)
             ruled = versions.select(F.col("source_table").alias("table")).distinct()
             unusable = C.upserts(parsed).where(F.col("data").isNull() | F.col("ts").isNull())
             rejects = unusable.join(F.broadcast(ruled), "table", "left_semi").select(
@@ -113,11 +107,10 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
             write_batch(unrouted, f"{out}/unrouted", batch_id)
         finally:
             df.unpersist()
+        if namespace:
+            publish_dimensions(tables, R.provision_plan(feed), namespace)
 
     q = _start(read_topic_stream(spark, change_source, max_files_per_trigger), handle,
                f"{checkpoints}/changes", available_now, "dimension_job")
     _finish(q, available_now)
-    result = DimensionJobResult(spark, out, q, rules_query, namespace)
-    if namespace and available_now and batch_exists(spark, f"{out}/latest/batch_id=0"):
-        result.publish_tables()
-    return result
+    return DimensionJobResult(spark, out, q, rules_query, tables)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tributary import workspace
 from tributary.functions.joins import broadcast_if_small, materialize_small
 from tributary.functions.json import json_object, object_member, string_member
+from tributary.functions.text import utf8_text
 from tributary.operators.hierarchy import flatten_paths
 from tributary.operators import changes as C
 from tributary.operators import debezium as D
@@ -33,7 +34,9 @@ from tributary.operators import rules as R
 from tributary.operators import upserts as U
 from tributary.sinks import files as SF
 from tributary.sinks.tables import provision_tables, write_dimensions
-from tributary.sources.topics import read_topic
+from tributary.sinks.topics import topic_rows
+from tributary.sources.offsets import ConsumerOffsets
+from tributary.sources.topics import read_topic, spread
 from tributary.plans.dimension_job import run_dimension_job
 from tributary.streaming import jobs as S
 
@@ -50,7 +53,12 @@ def _topic(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _changes(spark, root):
-    return C.changes(_topic(spark, root, "change_topic"))
+    return C.changes(spread(_topic(spark, root, "change_topic")))
+
+
+def _landed_changes(spark, root):
+    """The changes with records landed twice: for results that keep the latest row of a key, or drop copies late."""
+    return C.changes(spread(_topic(spark, root, "change_topic")), dedup=False)
 
 
 def _rules(spark, root):
@@ -81,7 +89,7 @@ def _stored_dimensions(spark, winners, feed, namespace):
 
 def parse_changes(spark, root):
     """The parsed changes; records that are not one JSON object go to a table of rejects."""
-    topic = _topic(spark, root, "change_topic")
+    topic = spread(_topic(spark, root, "change_topic"))
     _stored(spark, "malformed_changes", C.malformed_changes(topic))
     return C.parse_changes(topic)
 
@@ -167,7 +175,7 @@ def dim_column_evolution(spark, root):
 
 
 def route_changes(spark, root):
-    return RT.route_changes(_changes(spark, root), _rules(spark, root))
+    return RT.route_changes(_landed_changes(spark, root), _rules(spark, root))
 
 
 def unrouted_changes(spark, root):
@@ -179,11 +187,11 @@ def tag_sink_table(spark, root):
 
 
 def prune_columns(spark, root):
-    return RT.prune_columns(_changes(spark, root), _rules(spark, root))
+    return RT.prune_columns(_landed_changes(spark, root), _rules(spark, root))
 
 
 def routed_exploded(spark, root):
-    return RT.routed_exploded(_changes(spark, root), _rules(spark, root))
+    return RT.routed_exploded(_landed_changes(spark, root), _rules(spark, root))
 
 
 def change_rejects(spark, root):
@@ -230,12 +238,12 @@ def change_outcomes(spark, root):
 
 
 def upsert_dimensions(spark, root):
-    winners = DIM.dimension_winners(_changes(spark, root), _rules(spark, root))
+    winners = DIM.dimension_winners(_landed_changes(spark, root), _rules(spark, root))
     return DIM.explode_columns(_stored_dimensions(spark, winners, _topic(spark, root, "rule_feed"), "dim"))
 
 
 def dim_as_of_time(spark, root):
-    return DIM.dimension_as_of(_changes(spark, root), _rules(spark, root), AS_OF)
+    return DIM.dimension_as_of(_landed_changes(spark, root), _rules(spark, root), AS_OF)
 
 
 def source_deleted_keys(spark, root):
@@ -249,12 +257,12 @@ def dim_history_versions(spark, root):
 def dim_tables_from_changes(spark, root):
     feed = _topic(spark, root, "rule_feed")
     columns = materialize_small(R.table_columns(R.accepted_sets(feed)))
-    winners = DIM.event_time_winners(_changes(spark, root), _versions(spark, root))
+    winners = DIM.event_time_winners(_landed_changes(spark, root), _versions(spark, root))
     return DIM.table_cells(_stored_dimensions(spark, winners, feed, "dim_event_time"), columns)
 
 
 def _product_cells(spark, root):
-    return DIM.dimension_winners(_changes(spark, root), _rules(spark, root))
+    return DIM.dimension_winners(_landed_changes(spark, root), _rules(spark, root))
 
 
 def fact_dim_lookup_current(spark, root):
@@ -430,7 +438,7 @@ def raw_landing_by_table_day(spark, root):
     out = workspace.new_folder(spark, "raw_landing")
     SF.land_raw(C.changes(topic), f"{out}/landed")
     SF.write_folder(C.malformed_changes(topic), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/landed").select("partition", "offset", "land_table", "land_date", "value")
+    return SF.landed_rows(spark, f"{out}/landed")
 
 
 # ---------------------------------------------------------------------------
@@ -447,7 +455,7 @@ def cdc_snapshot_then_tail(spark, root):
 
 
 def normalize_debezium(spark, root):
-    return D.normalize_debezium(_topic(spark, root, "binlog_topic")).select(
+    return D.normalize_debezium(spread(_topic(spark, root, "binlog_topic"))).select(
         "partition", "offset", "database", "table", "type", "ts", "data_json", "old_columns"
     )
 
@@ -486,7 +494,7 @@ def raw_to_dim_end_to_end(spark, root):
     """Connector feed to dimensions: normalise shop events, route by current rules, upsert."""
     topic = _topic(spark, root, "binlog_topic")
     _stored(spark, "malformed_events", C.malformed_changes(topic))
-    norm = D.as_changes(D.normalize_debezium(topic)).where(F.col("database") == SHOP)
+    norm = D.as_changes(D.normalize_debezium(spread(topic), dedup=False)).where(F.col("database") == SHOP)
     winners = DIM.dimension_winners(norm, _rules(spark, root))
     return DIM.explode_columns(_stored_dimensions(spark, winners, _topic(spark, root, "rule_feed"), "dim_connector"))
 
@@ -503,15 +511,24 @@ def upsert_topic_log_compaction(spark, root):
     """Compact the keyed topic into a fresh folder and read the compacted topic back."""
     out = workspace.new_folder(spark, "compacted")
     SF.write_folder(U.compact_topic(_topic(spark, root, "keyed_topic")), out)
-    return spark.read.parquet(out)
+    return read_topic(spark, out).select(
+        utf8_text(F.col("key")).alias("key_text"), "partition", "offset", utf8_text(F.col("value")).alias("value_text"))
 
 
 def topic_upsert_sink(spark, root):
     """Each dimension as an upsert topic folder (one per sink table), read back."""
-    records = U.dimension_upsert_records(_product_cells(spark, root))
     out = workspace.new_folder(spark, "upsert_topics")
-    SF.write_folder(records.repartition("sink_table", "key_text"), out, ["sink_table"])
-    return spark.read.parquet(out).select("sink_table", "pk_value", "key_text", "value_text")
+    write_upsert_topics(_product_cells(spark, root), out)
+    key = F.from_json(F.col("key").cast("string"), "map<string,string>")
+    return read_topic(spark, out).select(
+        F.col("topic").alias("sink_table"), F.map_values(key)[0].alias("pk_value"),
+        F.col("key").cast("string").alias("key_text"), F.col("value").cast("string").alias("value_text"))
+
+
+def write_upsert_topics(winners, path):
+    """Write dimension rows below ``path`` as one upsert topic folder (``of=<table>``) for each table."""
+    records = U.dimension_upsert_records(winners).select("sink_table", F.col("key_text").alias("key"), F.col("value_text").alias("value"))
+    SF.write_folder(topic_rows(records, F.col("sink_table")).withColumn("of", F.col("topic")), path, ["of"])
 
 
 def payment_topic_validate(spark, root):
@@ -522,7 +539,16 @@ def payment_topic_validate(spark, root):
 
 
 def topic_json_source(spark, root):
-    return P.read_json_rows(_topic(spark, root, "payment_topic"))
+    """Payments as typed rows; each run reads on from the stored offsets and adds what is new."""
+    base = workspace.new_folder(spark, "typed_payments")
+    offsets = ConsumerOffsets(spark, f"{base}/offsets")
+    return consume_payments(spark, _topic(spark, root, "payment_topic"), offsets, f"{base}/rows")
+
+
+def consume_payments(spark, topic, offsets, out):
+    """Add the typed rows of unread payments to ``out`` and return all rows so far; bad JSON fails and reads nothing."""
+    offsets.consume("payments", topic, lambda records, turn: SF.write_batch(P.read_json_rows(records), out, turn))
+    return spark.read.parquet(out).drop("batch_id")
 
 
 def payment_channel_daily_totals(spark, root):

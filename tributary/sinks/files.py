@@ -57,11 +57,20 @@ def land_raw(records: DataFrame, path: str) -> str:
 
     ``records`` has ``partition, offset, timestamp, table`` and ``text``.  The
     folder is rewritten whole, so landing the same records again changes nothing.
+    Rows also hold the table's name, because a folder's name cannot tell an empty one from none.
     """
     out = records.select(
         *POSITION,
+        F.coalesce(F.col("table"), F.lit("unknown")).alias("table_name"),
         F.coalesce(F.col("table"), F.lit("unknown")).alias("land_table"),
         utc_day(F.col("timestamp")).alias("land_date"),
         F.col("text").alias("value"),
     )
     return write_folder(out, path, ["land_table", "land_date"])
+
+
+def landed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """What :func:`land_raw` wrote: ``partition, offset, land_table, land_date, value``."""
+    stored = "partition int, offset long, table_name string, value string, land_table string, land_date date"
+    rows = spark.read.schema(stored).parquet(path)
+    return rows.select(*POSITION, F.col("table_name").alias("land_table"), "land_date", "value")

@@ -107,6 +107,15 @@ def read_all(spark: SparkSession, source: str | KafkaTopic) -> DataFrame:
     return reader.options(**source.options).load().select(*RECORD_SCHEMA.names)
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Deal a topic that lies in fewer pieces than there are cores out to all of them.
+
+    Parsing costs more than moving so few records.  A large topic has more pieces and stays as it is.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores) if records.rdd.getNumPartitions() < cores else records
+
+
 def distinct_records(topic: DataFrame) -> DataFrame:
     """One row per ``(partition, offset)``: rows landed twice are the same record."""
     return topic.dropDuplicates(POSITION)

@@ -28,7 +28,9 @@ from tributary.operators import routing as RT
 from tributary.operators import rules as R
 from tributary.operators import upserts as U
 from tributary.sinks.files import write_batch
+from tributary.sinks.keyed import KeyedTables
 from tributary.sources.topics import POSITION, read_topic, read_topic_stream
+from tributary.workspace import materialize
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str | None = None) -> StreamingQuery:
@@ -180,28 +182,65 @@ def upsert_topic_table_output(spark: SparkSession, sink: str) -> DataFrame:
 # Windowed counts and redelivery filter
 
 
+WINDOW_COUNT = "kind string, table string, window_start timestamp, records long, batch long"
+SEEN_BLOCK = "kind string, partition int, block long, seen array<struct<first:long,last:long>>, batch long"
+
+# Offsets in one row of what has been seen; a row holds the ranges without gaps, mostly a single one.
+BLOCK = 65_536
+
+
+def _stored_counts(spark: SparkSession, sink: str) -> KeyedTables:
+    return KeyedTables(spark, f"{sink}/counts", WINDOW_COUNT, "kind", ["table", "window_start"], ["batch"], buckets=4)
+
+
+def _ranges(pieces: DataFrame) -> DataFrame:
+    """Offset ranges (``partition, block, first, last``) joined where they touch: one row a block."""
+    by_first = Window.partitionBy("partition", "block").orderBy("first")
+    reached = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(reached.isNull() | (F.col("first") > reached + 1), 1).otherwise(0)
+    joined = pieces.withColumn("begins", begins).withColumn("run", F.sum("begins").over(by_first))
+    runs = joined.groupBy("partition", "block", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return runs.groupBy("partition", "block").agg(F.collect_list(F.struct("first", "last")).alias("seen"))
+
+
 def run_windowed_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Note table and UTC hour of ``ts`` for every parsed change, so that late ones still update their window.
+    """Keep the number of parsed changes per table and UTC hour of ``ts``.
 
-    No watermark decides what is too late.  Each batch keeps a narrow row per record (position,
-    table, window), and :func:`windowed_counts_output` counts every position once, however many
-    copies landed and however far apart.
+    No watermark decides what is too late: each batch adds to the stored counts of its windows.
+    Copies of a record count once however far apart they land, because the offsets counted so far
+    are stored too, as ranges.  So what is stored grows with the windows, and by one row for
+    ``BLOCK`` records.
     """
     stream = read_topic_stream(spark, source, max_files_per_trigger)
+    counts = _stored_counts(spark, sink)
+    seen = KeyedTables(spark, f"{sink}/seen", SEEN_BLOCK, "kind", ["partition", "block"], ["batch"], buckets=4)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         parsed = C.changes(df, dedup=False).where(F.col("table").isNotNull() & F.col("ts").isNotNull())
-        write_batch(parsed.select(
-            *POSITION, "table", F.timestamp_seconds(F.floor(F.col("ts") / 3600) * 3600).alias("window_start")), sink, batch_id)
+        rows = materialize(parsed.select(
+            *POSITION, F.expr(f"offset div {BLOCK}").alias("block"), "table",
+            F.timestamp_seconds(F.floor(F.col("ts") / 3600) * 3600).alias("window_start")).dropDuplicates(POSITION))
+        blocks = seen.lookup(rows, "offsets").select("partition", "block", "seen")
+        counted = F.exists("seen", lambda r: F.col("offset").between(r["first"], r["last"]))
+        fresh = materialize(rows.join(blocks, ["partition", "block"], "left").where(~F.coalesce(counted, F.lit(False))).drop("seen"))
+        more = fresh.groupBy("table", "window_start").agg(F.count(F.lit(1)).alias("more"))
+        total = more.join(counts.lookup(more, "changes").select("table", "window_start", "records"), ["table", "window_start"], "left")
+        counts.merge(total.select(
+            F.lit("changes").alias("kind"), "table", "window_start", (F.coalesce("records", F.lit(0)) + F.col("more")).alias("records"),
+            F.lit(batch_id).cast("long").alias("batch")), batch_id)
+        # Last, so that a batch repeated after a stop in between finds its records uncounted and its counts stored.
+        pieces = fresh.select("partition", "block", F.col("offset").alias("first"), F.col("offset").alias("last")).unionByName(
+            blocks.select("partition", "block", F.inline("seen")))
+        seen.merge(_ranges(pieces).select(
+            F.lit("offsets").alias("kind"), "partition", "block", "seen", F.lit(batch_id).cast("long").alias("batch")), batch_id)
 
     return _finish(_start(stream, handle, checkpoint, available_now, "windowed_counts"), available_now)
 
 
 def windowed_counts_output(spark: SparkSession, sink: str) -> DataFrame:
     """Changes per table and window over all batches so far."""
-    rows = spark.read.parquet(sink).dropDuplicates(POSITION)
-    return rows.groupBy("table", "window_start").agg(F.count(F.lit(1)).alias("records"))
+    return _stored_counts(spark, sink).rows().select("table", "window_start", "records")
 
 
 def run_dedup_redelivered(spark: SparkSession, source: str, sink: str, checkpoint: str,

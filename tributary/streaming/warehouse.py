@@ -22,9 +22,9 @@ from tributary.operators import routing as RT
 from tributary.operators import rules as R
 from tributary.sinks.files import write_batch
 from tributary.sinks.keyed import KeyedTables
-from tributary.sinks.tables import is_plain, stored_names
+from tributary.sinks.tables import is_plain, publish_dimensions
 from tributary.sinks.topics import start, write_records
-from tributary.sources.topics import KafkaTopic, open_stream, read_all, read_topic
+from tributary.sources.topics import KafkaTopic, open_stream, read_all, read_topic, spread
 from tributary.streaming.jobs import batch_exists
 from tributary.workspace import make_folder
 
@@ -74,6 +74,7 @@ def run_source_replica(spark: SparkSession, source: str | KafkaTopic, out: str,
     replica = SourceReplica(spark, out, tables)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         write_batch(_broken(batch), f"{out}/quarantine", batch_id)
         tables.merge(D.source_rows(batch, database), batch_id)
         if namespace:
@@ -156,7 +157,7 @@ def run_connector_to_dimensions(spark: SparkSession, source: str | KafkaTopic, r
             write_batch(R.rule_validity_intervals(feed), f"{out}/versions", batch_id)
         versions = versions_of(batch_id)
         anew = edited_tables(_rule_set(versions_of(batch_id - 1)), _rule_set(versions)) if batch_id else frozenset()
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             events = D.source_changes(batch, database)
             rows = rows_of(events, versions)
@@ -174,12 +175,7 @@ def run_connector_to_dimensions(spark: SparkSession, source: str | KafkaTopic, r
         finally:
             batch.unpersist()
         if namespace:
-            plan = R.provision_plan(feed).orderBy("sink_table", "position").collect()  # bounded by the rules' columns
-            columns = {
-                table: {stored: f"try_element_at(kept, '{column}')" for column, stored in names.items()}
-                for table, names in stored_names(plan).items()
-            }
-            tables.publish(namespace, columns, keys={r["sink_table"]: r["column_name"] for r in plan if r["is_key"]})
+            publish_dimensions(tables, R.provision_plan(feed), namespace)
 
     def forward(once: bool) -> list[StreamingQuery]:
         feed = open_stream(spark, source, max_files_per_trigger)

@@ -99,9 +99,22 @@ def _read(w: Weights, inputs: np.ndarray, first: np.ndarray, state: np.ndarray,
     return states, state
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _errors(logits: np.ndarray, chosen: np.ndarray, count: int) -> np.ndarray:
+    """Each output's probability, less one where it was right, as a share of ``count`` tokens (in place)."""
+    logits -= logits.max(axis=1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    logits[np.arange(len(chosen)), chosen] -= 1
+    logits /= count
+    return logits
+
+
+def _added_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct row numbers, and the sum of the values of each."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    start = np.flatnonzero(np.diff(rows, prepend=-1))
+    return rows[start], np.add.reduceat(values[order], start)
 
 
 def _log_chosen(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -144,16 +157,14 @@ def _gradients(w: Weights, shape: Shape, tokens: np.ndarray, real: np.ndarray, f
     seen, token = states[real], tokens[real]
     n = max(1, len(token))
     group = np.where(token < shape.frequent, token // shape.class_size, token - shape.frequent + shape.frequent_classes)
-    error = np.exp(_log_softmax(seen @ w["class"] + w["class_bias"]))
-    error[np.arange(len(token)), group] -= 1
-    error /= n
+    error = _errors(seen @ w["class"] + w["class_bias"], group, n)
     g["class"], g["class_bias"] = seen.T @ error, error.sum(axis=0)
     back = error @ w["class"].T
-    for c in np.unique(group[group < shape.frequent_classes]):
-        rows = np.flatnonzero(group == c)
-        inner = np.exp(_log_softmax(seen[rows] @ w["word"][c] + w["word_bias"][c]))
-        inner[np.arange(len(rows)), token[rows] % shape.class_size] -= 1
-        inner /= n
+    order = np.argsort(group, kind="stable")
+    edges = np.searchsorted(group[order], np.arange(shape.frequent_classes + 1))
+    for c in np.flatnonzero(np.diff(edges)):
+        rows = order[edges[c]:edges[c + 1]]
+        inner = _errors(seen[rows] @ w["word"][c] + w["word_bias"][c], token[rows] % shape.class_size, n)
         g["word"][c], g["word_bias"][c] = seen[rows].T @ inner, inner.sum(axis=0)
         back[rows] += inner @ w["word"][c].T
     outer = np.zeros_like(states)
@@ -171,11 +182,12 @@ def _gradients(w: Weights, shape: Shape, tokens: np.ndarray, real: np.ndarray, f
         g["state"] += before.T @ d_own
         carry = carry * update + d_own @ w["state"].T + outer[t]
         carry[first[t]] = 0
-    np.add.at(g["input"], tokens.ravel(), fed.reshape(-1, 3 * h))
+    read, sums = _added_rows(tokens.ravel(), fed.reshape(-1, 3 * h))
+    g["input"][read] = sums
     return g, after
 
 
-def train(w: Weights, shape: Shape, docs: list[np.ndarray], count: int = 48, window: int = 20, rate: float = 0.01) -> tuple[Weights, int]:
+def train(w: Weights, shape: Shape, docs: list[np.ndarray], count: int = 256, window: int = 20, rate: float = 0.02) -> tuple[Weights, int]:
     """Weights after one pass of truncated backpropagation through time, and the number of tokens read.
 
     Every document is read to its end.  A window with few lanes left makes a step that is smaller by

@@ -18,6 +18,20 @@ def test_article_without_its_surroundings():
     assert Page("just text < 5 & more").text([]) == "just text < 5 & more"
 
 
+def test_stray_quotes_and_formulas():
+    assert Page("<p class=it's>hello</p><p title='a>b' data-x=\"c>d\">next</p>").text([]) == "hello\n\nnext"
+    assert Page("<p class=\"open>one</p><p>two</p>").text([]) == "one\n\ntwo"
+    assert Page("<p id = 'x' '>text \" = '</p>").text([]) == "text \" = '"
+    assert Page("<p>where <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p>").text([]) == "where x=2 holds"
+
+
+def test_names_that_an_article_uses_too():
+    names = {"share-price": True, "related-work": True, "search-results-we-found": True, "side-effects": True, "related": False,
+             "share-buttons": False, "x related-posts": False, "social_media": False, "sidebar-left": False, "post-comments": False}
+    for name, stays in names.items():
+        assert Page(f"<article><p>a</p><p class='{name}'>b</p></article>").text([]) == ("a\n\nb" if stays else "a"), name
+
+
 def test_a_host_decides_for_its_pages(spark):
     # Made up: one page has so much unmarked text around its short article that it would be kept whole.
     usual = "<body><div class='x'>tip</div><div class='story'><p>" + "long text " * 50 + "</p></div></body>"

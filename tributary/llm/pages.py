@@ -22,12 +22,12 @@ from tributary.workspace import new_folder
 
 TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|title|object|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|(?P<raw>script|style|template|noscript|svg|iframe|textarea|select|title|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>"
     r"|[!?/][^>]*(?:>|\Z))",
     re.IGNORECASE | re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 # Elements that hold other blocks; their nesting makes the paths.
 CONTAINERS = set("html body main article section div center table tbody ul ol dl figure details".split())
@@ -41,9 +41,12 @@ ASIDE = set("head nav header footer aside form button dialog menu label fieldset
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert menu menubar toolbar".split())
 # Words in a class or id that mark what is around an article.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|footer\w*|header|masthead|"
-    r"cookies?|consent|gdpr|notices?|notification|popup|modal|overlay|comments?|disqus|respond|replies|share|sharing|social|related|"
-    r"recommend\w*|newsletter|subscribe|subscription|signup|login|search|pagination|pager|widget|skip)(?=$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|footer\w*|header|masthead|"
+    r"cookies?|consent|gdpr|notices?|notification|popup|modal|overlay|comments?|disqus|"
+    r"newsletter|subscribe|subscription|signup|login|pagination|pager|widget|skip)(?=$|[\s_-])"
+    # These name an article's own parts as well (share-price, related-work), so what follows them must agree.
+    r"|(?:^|\s)(?:share|sharing|social|related|recommend\w*|search|side|respond|replies)"
+    r"(?:[_-]?(?:bar|box|buttons?|links?|icons?|media|posts?|articles?|stories|items?|list|block|tools?|form|content|pages?|reading|section))*(?=$|\s)",
     re.IGNORECASE,
 )
 

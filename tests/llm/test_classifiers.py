@@ -1,5 +1,8 @@
+import math
 import random
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tributary.llm import language, toxicity
@@ -23,6 +26,36 @@ def test_held_out_toxicity(spark, odd_docs, data_root):
     assert len(odd) == odd_docs.count() and all(0 <= r.score <= 1 and r.predicted in (0, 1) for r in odd)
 
 
+def test_likelihoods_by_hand(spark):
+    # Made-up words; "grob" stands for an insult with several endings.
+    rng = random.Random(5)
+    plain, rude = ["haus", "hausen", "baum", "blatt", "blume", "wasser", "stein"], ["grobian", "grobiane", "grobianen", "baum", "haus", "stein"]
+    rows = [(int(t), " ".join(rng.choices(rude if t else plain, k=9)).encode()) for t in [0, 1, 0, 0, 1, 0, 1, 0]]
+    models = toxicity.class_models(spark.createDataFrame(rows + rows[:2], "toxic int, text binary"), letters=5, passage=3)
+
+    pairs = {(t, b, w) for t, text in rows for words in [text.decode().split()] for b, w in zip(["", *words], words)}
+    words = sorted({w for _, _, w in pairs})
+    n = {(t, w): sum(p[0] == t and p[2] == w for p in pairs) for t in (0, 1) for w in words}
+    m = {(t, w[:5]): sum(n[t, v] > 0 for v in words if v[:5] == w[:5]) for t in (0, 1) for w in words}
+
+    def likelihood(counts, t, x, lower):
+        own = {k: c for k, c in counts.items() if k[0] == t}
+        return (max(counts[t, x] - 2, 0) + sum(min(c, 2) for c in own.values()) * lower) / sum(own.values())
+
+    def expected(w):
+        stem = [likelihood(m, t, w[:5], sum(min(m[u, w[:5]], 2) for u in (0, 1)) / sum(min(c, 2) for c in m.values())) for t in (0, 1)]
+        share = sum(min(n[u, w], 2) for u in (0, 1)) / sum(min(n[u, v], 2) for u in (0, 1) for v in words if v[:5] == w[:5])
+        return math.log(likelihood(n, 1, w, share * stem[1]) / likelihood(n, 0, w, share * stem[0]))
+
+    for w in words:
+        assert models.ratio(w.encode()) == pytest.approx(expected(w), abs=1e-9)
+    texts = ["", "haus", "Haus, (grobian) ... baum blume stein grobiane"]
+    (measured,) = models.measures(iter([pd.Series([t.encode() for t in texts])]))
+    r = [expected(w) for w in "haus grobian baum blume stein grobiane".split()]
+    best = max(sum(r[i:i + 3]) for i in range(4)) / 3
+    assert measured.tolist() == [[1, 0, 0], pytest.approx([1, r[0] / 3, math.log(2)]), pytest.approx([1, best, math.log(7)])]
+
+
 def test_toxicity_without_labels(spark, odd_docs):
     assert toxicity.train(odd_docs.withColumn("toxic", F.lit(None).cast("int"))) is None
     assert {r.score for r in toxicity.score(odd_docs, None).collect()} == {0.0}

@@ -29,8 +29,12 @@ def utc_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_micros(ts) / 3_600_000_000) * 3600)
 
 
-def timed_day(text: Column) -> Column:
-    """The date of a ``yyyy-MM-dd HH:mm:ss`` text; null unless it is a valid time in exactly that form."""
+def exact_time(text: Column) -> Column:
+    """The UTC time that a ``yyyy-MM-dd HH:mm:ss`` text names; null unless it is a valid time in exactly that form."""
     time = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    valid = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$") & time.isNotNull()
-    return F.when(valid, utc_day(time))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), time)
+
+
+def timed_day(text: Column) -> Column:
+    """The UTC date of a ``yyyy-MM-dd HH:mm:ss`` text; null unless it is a valid time in exactly that form."""
+    return utc_day(exact_time(text))

@@ -95,3 +95,11 @@ def test_empty_table_and_null_ids(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], schema)).count() == 0
     rows = simhash.near_duplicates(spark.createDataFrame([(None, "a b"), (7, "a b"), (7, "a b")], schema)).collect()
     assert [r.component_id for r in rows] == [7, 7, 7]
+
+
+def test_common_and_rare_fingerprints_keep_every_row(spark):
+    rows = [(i, f"text number {i // 2} with words of its own") for i in range(3_000)] + [(i, "one text") for i in range(3_000, 3_900)]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == list(range(3_900))
+    label = {r.doc_id: r.component_id for r in got}
+    assert {label[i] for i in range(3_000, 3_900)} == {label[3_000]} and all(label[i] == label[i + 1] for i in range(0, 3_000, 2))

@@ -8,7 +8,8 @@ larger than chance allows for one that still belongs among the nearest.
 
 Inner products become distances by one more component, which gives all rows the same norm.
 Every row is indexed; only centroids, the number of probes and each query's starting
-threshold come from a bounded sample.
+threshold come from a sample.  The number of lists and the sample grow with the square root
+of a large table, so that the rows met by a query do not grow in proportion to it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.vectors import best, copied, matrix, top_pairs, valid_vectors
+from tributary.llm.vectors import best, matrix, top_pairs, valid_vectors
+from tributary.workspace import materialize
 
 
 def _extended(x: np.ndarray, norm: float) -> np.ndarray:
@@ -33,6 +35,13 @@ def _scores(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     return (q * x).sum(axis=1)
 
 
+def _closest(x: np.ndarray, centroids: np.ndarray, cells: int = 4_000_000) -> np.ndarray:
+    """The nearest centroid of each row, in blocks of bounded size."""
+    half, step = 0.5 * (centroids ** 2).sum(axis=1), max(1, cells // len(centroids))
+    found = [np.argmax(x[i:i + step] @ centroids.T - half, axis=1) for i in range(0, len(x), step)]
+    return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+
 @dataclass
 class Probing:
     """What a sample of rows teaches: centroids, how many lists to probe, and the sample itself."""
@@ -49,8 +58,7 @@ class Probing:
         return q @ self.centroids[:, :-1].T - 0.5 * (self.centroids ** 2).sum(axis=1)
 
     def lists_of(self, x: np.ndarray) -> np.ndarray:
-        e = _extended(x, self.norm)
-        return np.argmax(e @ self.centroids.T - 0.5 * (self.centroids ** 2).sum(axis=1), axis=1)
+        return _closest(_extended(x, self.norm), self.centroids)
 
 
 def learn(ids: np.ndarray, sample: np.ndarray, norm: float, lists: int, k: int, recall: float) -> Probing:
@@ -59,7 +67,7 @@ def learn(ids: np.ndarray, sample: np.ndarray, norm: float, lists: int, k: int,
     extended = _extended(sample, norm)
     centroids = extended[rng.choice(len(extended), min(lists, len(extended)), replace=False)]
     for _ in range(12):
-        near = np.argmax(extended @ centroids.T - 0.5 * (centroids ** 2).sum(axis=1), axis=1)
+        near = _closest(extended, centroids)
         size = np.bincount(near, minlength=len(centroids))
         sums = np.stack([np.bincount(near, column, len(centroids)) for column in extended.T], axis=1)
         centroids = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centroids)
@@ -102,25 +110,28 @@ def scan(queries: np.ndarray, limits: np.ndarray, rows: np.ndarray, rotation: np
 
 
 def nearest(table: DataFrame, queries: str, k: int = 20, recall: float = 0.96, sample_rows: int = 8_192,
-            list_rows: int = 1024, most_lists: int = 2048, query_rows: int = 2048) -> DataFrame:
+            list_rows: int = 1024, query_rows: int = 2048) -> DataFrame:
     """Each query's k nearest found by inner product: ``query_id, rank, vec_id, score``.
 
     ``table(vec_id, embedding)``; ``queries`` is a condition on vec_id.  Scores are exact
     double-precision products of the original vectors; ties go to the smaller vec_id.  A query
     never meets rows of its own id, and rows repeated under one id count once.  Vectors that are
     null or zero or hold null or non-finite components take no part.  A crowded list is dealt
-    into parts of about ``list_rows`` rows, so that copies of one vector spread over tasks.
+    into parts of about ``list_rows`` rows, so that copies of one vector spread over tasks, and
+    is copied once for every ``query_rows`` queries that probe it.  A query whose lists hold
+    fewer than k rows near enough goes through all lists.
     """
     schema = "query_id long, vec_id long, score double"
-    rows, dimensions, _ = valid_vectors(table)
-    rows = rows.where(F.exists("vector", lambda x: x != 0))
+    valid, dimensions, _ = valid_vectors(table)
+    rows = materialize(valid.where(F.exists("vector", lambda x: x != 0)))
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     count, norm = rows.agg(F.count("*"), F.sqrt(F.max(squares))).first()
     if not count:
         return best(table.sparkSession.createDataFrame([], schema), k)
+    lists = max(1, int(min(count // list_rows, 2 * count ** 0.5)))
+    wanted = max(min(count, 64), min(count // 8, max(sample_rows, 4 * lists)))
     dice = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1 << 40)) / (1 << 40)
-    taken = rows.where(dice <= 1.1 * sample_rows / count).limit(2 * sample_rows).toPandas()
-    lists = int(min(most_lists, max(1, count // list_rows)))
+    taken = rows.where(dice <= 1.1 * wanted / count).toPandas()
     probing = learn(taken["vec_id"].to_numpy(), matrix(taken["vector"], dimensions), norm, lists, k, recall)
     shared = table.sparkSession.sparkContext.broadcast(probing)
 
@@ -130,30 +141,20 @@ def nearest(table: DataFrame, queries: str, k: int = 20, recall: float = 0.96, s
                 yield batch.assign(list=shared.value.lists_of(matrix(batch["vector"], dimensions)))
 
     def start(batches):
-        """Each query with its threshold and the sample's nearest, which are results already."""
+        """Each query with its lists and its threshold: the k-th nearest of the sample."""
+        p = shared.value
+        step = max(1, 8_000_000 // len(p.ids))
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.iloc[at:at + 1024]
-                p, q, ids = shared.value, matrix(part["vector"], dimensions), part["vec_id"].to_numpy()
-                scores = np.where(ids[:, None] == p.ids, -np.inf, q @ p.sample.T)
-                top = min(k, len(p.ids))
-                near = np.argpartition(-scores, top - 1, axis=1)[:, :top]
-                least = np.take_along_axis(scores, near, axis=1).min(axis=1)
-                limit = np.where(np.isfinite(least) & (top == k), (q * q).sum(axis=1) + p.norm ** 2 - 2 * least, np.inf)
-                lists = np.argsort(-p.nearness(q), axis=1, kind="stable")[:, :p.probes]
-                yield pd.DataFrame({"vec_id": ids, "vector": part["vector"].to_numpy(), "reach": limit, "lists": list(lists)})
-
-    listed = rows.mapInPandas(assign, "vec_id long, vector array<double>, list int")
-    sizes = {r["list"]: r["count"] for r in listed.groupBy("list").count().collect()}
-    parts = F.element_at(F.create_map(*[F.lit(x) for i, n in sizes.items() for x in (i, -(-n // (2 * list_rows)))]), F.col("list"))
-    asked = rows.where(queries)
-    asked_parts = max(1, -(-asked.count() // query_rows))
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
-    started = asked.mapInPandas(start, "vec_id long, vector array<double>, reach double, lists array<int>")
-    probes = started.withColumn("list", F.explode("lists")).drop("lists").withColumn("parts", parts).where("parts IS NOT NULL")
-    probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
-    probes = probes.withColumn("asked", part(F.lit(asked_parts))).drop("parts")
-    members = copied(listed.withColumn("part", part(parts)), "asked", asked_parts)
+            for at in range(0, len(batch), step):
+                part = batch.iloc[at:at + step]
+                q, ids = matrix(part["vector"], dimensions), part["vec_id"].to_numpy()
+                limit = np.full(len(q), np.inf)
+                if len(p.ids) > k:
+                    scores = np.where(ids[:, None] == p.ids, -np.inf, q @ p.sample.T)
+                    least = np.partition(scores, len(p.ids) - k, axis=1)[:, len(p.ids) - k]
+                    limit = (q * q).sum(axis=1) + p.norm ** 2 - 2 * least
+                probed = np.argsort(-p.nearness(q), axis=1, kind="stable")[:, :p.probes]
+                yield pd.DataFrame({"vec_id": ids, "vector": part["vector"].to_numpy(), "reach": limit, "lists": list(probed)})
 
     def search(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(members):
@@ -163,17 +164,27 @@ def nearest(table: DataFrame, queries: str, k: int = 20, recall: float = 0.96, s
         scores = np.concatenate([np.zeros(0), *[_scores(q[at_q[i:i + 50_000]], x[at_x[i:i + 50_000]]) for i in range(0, len(at_q), 50_000)]])
         return top_pairs(asked["vec_id"].to_numpy()[at_q], members["vec_id"].to_numpy()[at_x], scores, k)
 
-    def sampled(batches):
-        for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.iloc[at:at + 1024]
-                p, q, ids = shared.value, matrix(part["vector"], dimensions), part["vec_id"].to_numpy()
-                top = min(k + 1, len(p.ids))
-                near = np.argpartition(-(q @ p.sample.T), top - 1, axis=1)[:, :top]
-                row, column = np.repeat(np.arange(len(q)), top), near.ravel()
-                yield top_pairs(ids[row], p.ids[column], _scores(q[row], p.sample[column]), k)
-
-    cells = ["list", "part", "asked"]
-    found = probes.groupBy(*cells).cogroup(members.groupBy(*cells)).applyInPandas(search, schema)
-    found = found.union(asked.mapInPandas(sampled, schema))
-    return best(found.dropDuplicates(["query_id", "vec_id"]), k)
+    listed = materialize(rows.mapInPandas(assign, "vec_id long, vector array<double>, list int"))
+    sizes = listed.groupBy("list").agg(F.ceil(F.count("*") / (2 * list_rows)).cast("int").alias("parts"))
+
+    def probed(asked: DataFrame) -> DataFrame:
+        """The best rows that ``asked(vec_id, vector, reach, lists)`` find in each part of their lists."""
+        probes = asked.withColumn("list", F.explode("lists")).drop("lists")
+        askers = probes.groupBy("list").agg(F.ceil(F.count("*") / query_rows).cast("int").alias("copies"))
+        plan = F.broadcast(materialize(sizes.join(askers, "list")))  # a row a list
+        dealt = lambda number: F.pmod(F.xxhash64("vec_id"), F.col(number)).cast("int")
+        every = lambda number: F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+        left = probes.join(plan, "list").withColumn("asked", dealt("copies")).withColumn("part", every("parts"))
+        right = listed.join(plan, "list").withColumn("part", dealt("parts")).withColumn("asked", every("copies"))
+        cells = ["list", "part", "asked"]
+        return left.groupBy(*cells).cogroup(right.groupBy(*cells)).applyInPandas(search, schema)
+
+    asked = materialize(rows.where(queries).mapInPandas(start, "vec_id long, vector array<double>, reach double, lists array<int>"))
+    found = materialize(probed(asked))
+    served = found.groupBy("query_id").count().where(F.col("count") >= min(k, count - 1)).select(F.col("query_id").alias("vec_id"))
+    short = materialize(asked.join(served, "vec_id", "left_anti"))
+    if not short.isEmpty():
+        everywhere = F.sequence(F.lit(0), F.lit(len(probing.centroids) - 1))
+        more = probed(short.withColumn("reach", F.lit(float("inf"))).withColumn("lists", everywhere))
+        found = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(more)
+    return best(found, k)

@@ -149,12 +149,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, segmen
     Other columns are ignored, and an empty table gives an empty result.
     """
     found = materialize(fingerprints(docs, shingle))
-    groups = materialize(found.groupBy("bits").agg(F.min("doc_id").alias("first_doc")))
+    groups = materialize(found.groupBy("bits").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies")))
     links = close_links(groups.select("bits"), max_bits, segments)
     parts = connected_components(links.select(F.col("x").alias("a"), F.col("y").alias("b")))
     linked = parts.join(groups, F.col("node") == F.col("bits"))
     smallest = linked.groupBy("component").agg(F.min("first_doc").alias("smallest"))
     labels = linked.join(smallest, "component").select("bits", "smallest")
-    named = groups.join(labels, "bits", "left").select("bits", F.coalesce("smallest", "first_doc").alias("component_id"))
-    return found.join(named, "bits").select(
+    named = materialize(groups.join(labels, "bits", "left").select("bits", "copies", F.coalesce("smallest", "first_doc").alias("component_id")))
+    # A fingerprint with over a thousandth of all rows is looked up where its rows are, not gathered in one task.
+    total = groups.agg(F.sum("copies")).first()[0] or 0
+    common = F.col("copies") > total / 1000
+    hot = F.broadcast(named.where(common).select("bits", F.col("component_id").alias("hot_id"), F.lit(True).alias("hot")))  # under 1000 rows
+    marked = found.join(hot, "bits", "left")
+    rest = marked.where("hot IS NULL").drop("hot", "hot_id").join(named.where(~common).select("bits", "component_id"), "bits")
+    placed = marked.where("hot").select("doc_id", "bits", F.col("hot_id").alias("component_id"))
+    return placed.union(rest.select("doc_id", "bits", "component_id")).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")

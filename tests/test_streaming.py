@@ -103,3 +103,14 @@ def test_a_written_topic_reads_back_in_order(spark, tmp_path):
     back = read_topic(spark, path)
     assert back.dropDuplicates(["partition", "offset"]).count() == 50
     assert [r.value.decode() for r in back.orderBy("partition", "offset").collect()] == values
+
+
+def test_console_tap_prints_some_rows_and_forwards_all(spark, tmp_path, capsys):
+    event = '{"op":"c","after":{"id":%d},"source":{"db":"shop","table":"t","ts_ms":1}}'  # made up for the test
+    values = [event % i for i in range(50)]
+    topic_rows(spark, values).write.parquet(str(tmp_path / "topic"))
+    out = str(tmp_path / "out")
+    query = S.run_console_tap(spark, str(tmp_path / "topic"), out, str(tmp_path / "ck"), "shop", rows=3, available_now=True)
+    assert capsys.readouterr().out.count('"op":"c"') == 3
+    assert "ConsoleTable" not in str(query.lastProgress["sink"])  # that sink brings every row to the driver
+    assert {r["value"] for r in S.raw_forward_output(spark, out).collect()} == set(values)

@@ -61,13 +61,13 @@ def batch_exists(spark: SparkSession, path: str) -> bool:
 
 
 def run_raw_forward(spark: SparkSession, source: str, sink: str, checkpoint: str, database: str,
-                    console: bool = False, available_now: bool = False,
+                    console: int = 0, available_now: bool = False,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Copy every logged change event (c, u, d) of ``database`` from the connector feed to ``sink``.
 
     Values are forwarded byte for byte with their source position; snapshot
-    reads, tombstones, broken records and other databases are skipped.  With
-    ``console`` the forwarded rows are also printed, for watching a running job.
+    reads, tombstones, broken records and other databases are skipped.  The first
+    ``console`` forwarded rows of each batch are also printed, for watching a running job.
     """
     stream = read_topic_stream(spark, source, max_files_per_trigger)
 
@@ -75,7 +75,8 @@ def run_raw_forward(spark: SparkSession, source: str, sink: str, checkpoint: str
         rows = D.ods_forward_rows(df, database)
         write_batch(rows, sink, batch_id)
         if console:
-            rows.show(20, truncate=120)
+            print(f"Batch: {batch_id}")
+            spark.read.parquet(f"{sink}/batch_id={batch_id}").show(console, truncate=False)
 
     return _finish(_start(stream, handle, checkpoint, available_now, "raw_forward"), available_now)
 
@@ -85,16 +86,13 @@ def raw_forward_output(spark: SparkSession, sink: str) -> DataFrame:
     return out.dropDuplicates(["src_partition", "src_offset"]).select("src_partition", "src_offset", "value")
 
 
-def run_console_tap(spark: SparkSession, source: str, checkpoint: str, database: str, rows: int = 20,
+def run_console_tap(spark: SparkSession, source: str, sink: str, checkpoint: str, database: str, rows: int = 20,
                     available_now: bool = False) -> StreamingQuery:
-    """Print the forwarded change stream to the console (Spark's console sink)."""
-    stream = read_topic_stream(spark, source)
-    text = utf8_text(F.col("value"))
-    shown = stream.select("partition", "offset", text.alias("value"))
-    w = shown.writeStream.format("console").option("numRows", rows).option("truncate", "false")
-    w = w.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return _finish(w.start(), available_now)
+    """Forward the change stream to ``sink`` and print it beside that, ``rows`` rows of each batch.
+
+    Only the printed rows come to the driver; Spark's console sink would bring the whole batch.
+    """
+    return run_raw_forward(spark, source, sink, checkpoint, database, console=rows, available_now=available_now)
 
 
 # ---------------------------------------------------------------------------

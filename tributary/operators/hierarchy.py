@@ -2,9 +2,9 @@
 
 Every node walks up its parent links in rounds of one join each.  A walk stops
 at a node without a parent (``root_reached``), at a parent that does not
-exist (``broken``) or on revisiting a node (``cycle``).  Finished rows of each
-round are written to a work folder and the remaining walk is checkpointed, so
-lineage stays short however deep the hierarchy is.
+exist (``broken``) or on revisiting a node (``cycle``).  The nodes are computed once,
+finished rows of each round are written to a work folder and the remaining walk is
+checkpointed, so a round reads neither the nodes' source nor earlier rounds again.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ PATH_SEPARATOR = " > "
 
 def flatten_paths(spark: SparkSession, nodes: DataFrame) -> DataFrame:
     """``nodes`` has ``id_text, parent_text, name``; returns ``id_text, status, depth, root_id, path``."""
-    workspace.work_root(spark)
+    nodes = workspace.materialize(nodes)
     out = workspace.new_folder(spark, "hierarchy")
     parents = nodes.select(
         F.col("id_text").alias("p_id"), F.col("parent_text").alias("p_parent"),

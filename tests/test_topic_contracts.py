@@ -84,6 +84,14 @@ def test_sessions_keep_missing_and_empty_databases_apart(spark):
     assert found == {("", 1000, 2500), (None, 2000, 2000)}
 
 
+def test_sessions_count_copies_once_and_run_past_midnight(spark):
+    seconds = [86400 - 1800, 86400 - 1800, 86400, 86400 + 1800, 86400 + 3601, 3 * 86400]
+    topic = topic_rows(spark, [change(ts) for ts in seconds])
+    landed_twice = C.changes(topic.union(topic), dedup=False)
+    found = sorted(tuple(r)[3:] for r in M.key_change_sessions(landed_twice).collect())
+    assert found == [(84600, 88200, 4), (90001, 90001, 1), (259200, 259200, 1)]
+
+
 def test_changed_columns_compare_json_text(spark):
     before, after = '{"id":1,"a":41.50,"b":"5","c":null,"d":2,"e":[1, 2]}', '{"id":1,"a":41.5,"b":5,"d":2,"e":[1,2]}'
     event = f'{{"op":"u","before":{before},"after":{after},"source":{{"db":"shop","table":"t","ts_ms":1999}}}}'

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.json import json_type
 from tributary.workspace import materialize
-from tributary.functions.ordered import bottom_k, next_value, previous_value, running_max
+from tributary.functions.ordered import bottom_k, next_value, running_max
 from tributary.functions.text import utc_day, utc_hour, utf8_text
 from tributary.sources.topics import POSITION
 
@@ -233,26 +233,30 @@ def change_sample_per_table(parsed: DataFrame, n: int = 100, seed: int = 17) ->
 def key_change_sessions(parsed: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Bursts of changes to one source row separated by more than ``gap_s`` seconds of quiet.
 
-    Records are first counted per (row, second), which bounds a hot row by the
-    number of distinct seconds; the gap scan is bucketed by day.
+    Records are first counted per (row, second), which bounds a hot row by the number of
+    distinct seconds.  Bursts are found within each day, then joined across days: a day has
+    few bursts, so even a hot row leaves little to the second step.  Records landed twice are
+    dropped here, where no payload is shuffled with them.
     """
     keys = ["database", "table", "id_text"]
     rows = parsed.where(F.col("table").isNotNull() & F.col("ts").isNotNull()).select(
-        F.coalesce(F.concat(F.lit("="), "database"), F.lit("")).alias("db_key"), "database", "table", id_json(parsed).alias("id_text"), "ts"
-    ).where(F.col("id_text").isNotNull())
-    per_second = materialize(
-        rows.groupBy("db_key", "database", "table", "id_text", "ts").agg(F.count(F.lit(1)).alias("n"))
-    )
-    scan_keys = ["db_key", "table", "id_text"]
-    day = F.floor(F.col("ts") / 86400)
-    p = previous_value(per_second, scan_keys, ["ts"], day, F.col("ts"), "prev_ts")
-    p = materialize(
-        p.withColumn("start_ts", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_s), F.col("ts")))
+        *POSITION, "database", "table", id_json(parsed).alias("id_text"), "ts"
+    ).where(F.col("id_text").isNotNull()).dropDuplicates(POSITION)
+    seconds = rows.groupBy(*keys, "ts").agg(F.count(F.lit(1)).alias("changes")).select(
+        *keys, F.floor(F.col("ts") / 86400).alias("day"),
+        F.col("ts").alias("session_start"), F.col("ts").alias("session_end"), "changes",
     )
-    s = running_max(p, scan_keys, ["ts"], day, F.col("start_ts"), "session_start", inclusive=True)
-    return s.groupBy(*keys, "session_start").agg(
-        F.max("ts").alias("session_end"), F.sum("n").alias("changes")
-    ).select(*keys, "session_start", "session_end", "changes")
+    return _joined_bursts(_joined_bursts(seconds, [*keys, "day"], gap_s), keys, gap_s)
+
+
+def _joined_bursts(bursts: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
+    """Bursts of one group joined where at most ``gap_s`` seconds lie between them."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
+    quiet = F.col("session_start") - F.lag("session_end").over(in_order)
+    numbered = bursts.withColumn("begins", F.when(quiet <= gap_s, 0).otherwise(1)).withColumn("burst", F.sum("begins").over(in_order))
+    return numbered.groupBy(*keys, "burst").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("changes").alias("changes")
+    ).drop("burst")
 
 
 def pruned_column_stats(routed: DataFrame) -> DataFrame:

@@ -101,3 +101,13 @@ def test_routing_plan_is_one_broadcast_pass(spark, small):
     assert "BroadcastHashJoin" in plan
     cells = RT.routed_exploded(parsed, rules)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in cells and "Python" not in cells
+
+
+def test_every_kept_change_comes_back_with_or_without_a_version(spark):
+    kinds = [("brand", 5, '{"id":1,"x":2}'), ("brand", 5, "null"), ("brand", "null", '{"id":2}'), ("other", 5, '{"id":3}')]
+    values = [f'{{"table":"{table}","type":"insert","ts":{ts},"data":{data}}}' for table, ts, data in kinds]  # made up for the test
+    versions = spark.createDataFrame(
+        [("brand", "dim_brand", ["id"], "id", None, None)],
+        "source_table string, sink_table string, columns array<string>, sink_pk string, valid_from_ms long, valid_to_ms long")
+    found = RT.match_versions(C.changes(topic_rows(spark, values)), versions, "left").collect()
+    assert {r["offset"]: (r["sink_table"], r["pk_value"]) for r in found} == {0: ("dim_brand", "1"), 1: (None, None), 2: (None, None), 3: (None, None)}

@@ -84,29 +84,34 @@ def run_dimension_job(spark: SparkSession, change_source: str, rule_source: str,
             write_batch(R.rule_validity_intervals(feed), f"{out}/_versions", batch_id)
         versions = spark.read.parquet(used)
         write_folder(R.rule_rejects(feed), f"{out}/rule_rejects")
-        df = spread(df).persist()
+        df = spread(df)
+        write_batch(C.malformed_changes(df), f"{out}/quarantine", batch_id)
+        # Every change is parsed and routed once; a routed one keeps its columns only, another its message.
+        found = RT.match_versions(C.changes(df, dedup=False), versions, "left").select(
+            *POSITION, "timestamp", "database", "table", "type", "ts", "sink_table", "pk_value", "kept",
+            F.col("data").isNotNull().alias("has_data"), F.when(F.col("sink_table").isNull(), F.col("text")).alias("text"),
+        ).dropDuplicates(POSITION).persist()
         try:
-            write_batch(C.malformed_changes(df), f"{out}/quarantine", batch_id)
-            parsed = C.changes(df)
-            m = RT.match_versions(parsed, versions)
+            m = found.where(F.col("sink_table").isNotNull())
             cells = m.select(
                 *POSITION, "sink_table", "type", "pk_value", F.explode("kept").alias("column_name", "column_value")
             )
             write_batch(cells, f"{out}/cells", batch_id)
             tables.merge(m.where(F.col("pk_value").isNotNull()).select(*tables.schema.names), batch_id)
             ruled = versions.select(F.col("source_table").alias("table")).distinct()
-            unusable = C.upserts(parsed).where(F.col("data").isNull() | F.col("ts").isNull())
-            rejects = unusable.join(F.broadcast(ruled), "table", "left_semi").select(
-                *POSITION, "table", F.when(F.col("data").isNull(), "no_data").otherwise("no_time").alias("reason")
+            missed = found.where(F.col("sink_table").isNull())
+            usable = F.col("has_data") & F.col("ts").isNotNull()
+            rejects = missed.where(~usable).join(F.broadcast(ruled), "table", "left_semi").select(
+                *POSITION, "table", F.when(F.col("has_data"), "no_time").otherwise("no_data").alias("reason")
             ).unionByName(m.where(F.col("pk_value").isNull()).select(*POSITION, "table", F.lit("no_key").alias("reason")))
             write_batch(rejects, f"{out}/change_rejects", batch_id)
-            unmatched = RT.match_versions(parsed, versions, "left_anti").unionByName(unusable.join(F.broadcast(ruled), "table", "left_anti"))
+            unmatched = missed.where(usable).unionByName(missed.where(~usable).join(F.broadcast(ruled), "table", "left_anti"))
             unrouted = C.with_payload_text(unmatched).select(
                 *POSITION, "database", "table", "type", "ts", "data_json"
             )
             write_batch(unrouted, f"{out}/unrouted", batch_id)
         finally:
-            df.unpersist()
+            found.unpersist()
         if namespace:
             publish_dimensions(tables, R.provision_plan(feed), namespace)
 

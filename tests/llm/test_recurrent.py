@@ -58,3 +58,21 @@ def test_training_reads_long_documents_to_their_end():
         assert read == sum(map(len, docs))
         assert not np.array_equal(after["input"][4], w["input"][4])
         assert net.log_likelihoods(after, SHAPE, [np.full(30, 4)])[0] != net.log_likelihoods(w, SHAPE, [np.full(30, 4)])[0]
+
+
+def test_scoring_reads_more_steps_at_once_when_few_lanes_are_left():
+    docs = [np.zeros(20, int) for _ in range(7)] + [np.zeros(4_000, int)]
+    owner = net._streams(docs, 8)[1]
+    read = list(net._windows(owner, 8 * 20))
+    assert len(read) == 1 + -(-3_980 // 160)  # 200 windows of 20 steps otherwise
+    assert sum(len(owner[part]) for part in read) == 4_000 and sum((owner[part] >= 0).sum() for part in read) == 4_140
+
+
+def test_large_weights_neither_overflow_nor_vanish():
+    w = {k: v * 100 for k, v in _weights().items()}
+    start = np.array([2, 6, 4])
+    each = net.log_likelihoods(w, SHAPE, [np.append(start, token) for token in range(8)])
+    assert np.isclose(np.exp(each - net.log_likelihoods(w, SHAPE, [start])[0]).sum(), 1, atol=1e-3)
+    tokens, owner, first = net._streams([start], 1)
+    g, _ = net._gradients(w, SHAPE, tokens, owner >= 0, first, np.zeros((1, 5)))
+    assert all(np.isfinite(x).all() for x in g.values())

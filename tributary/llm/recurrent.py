@@ -10,11 +10,13 @@ window to the next, so a document of any length is scored whole.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
+BLOCK = 256  # tokens whose outputs are computed at once, so that they stay in the processor's cache
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,6 @@ def initial_weights(shape: Shape, frequent_counts: np.ndarray, rare_counts: np.n
     }
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    half = np.tanh(x * np.float32(0.5))
-    half += 1
-    half *= np.float32(0.5)
-    return half
-
-
 def lanes(lengths: list[int], count: int) -> list[list[int]]:
     """Documents dealt to lanes of similar total length, longest first."""
     heap = [(0, i) for i in range(min(count, len(lengths)))]
@@ -79,49 +74,92 @@ def _streams(docs: list[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray
     return tokens, owner, first
 
 
+def _windows(owner: np.ndarray, size: int) -> Iterator[tuple[slice, slice]]:
+    """Steps and the lanes that have not ended, about ``size`` tokens at a time: fewer lanes are read for more steps."""
+    at = 0
+    while at < len(owner):
+        active = int((owner[at] >= 0).sum())
+        steps = -(-size // active)
+        yield slice(at, at + steps), slice(0, active)
+        at += steps
+
+
 def _read(w: Weights, inputs: np.ndarray, first: np.ndarray, state: np.ndarray, keep: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """States before each step of a window, and the state after it.
+    """States before each step of a window, as (hidden + 1, steps, lanes), and the state after it, as (lanes, hidden).
 
     ``inputs`` holds the token read at each step; the state at a document's first step is zero.
+    Lanes are the last axis, so that each gate is one contiguous block.  The last row of a state
+    is one, which biases are multiplied with.
     """
     h = state.shape[1]
-    fed = w["input"][inputs]
-    states = np.empty((*inputs.shape, h), np.float32)
+    halves = np.repeat(np.array([0.5, 1], np.float32), [2 * h, h])[:, None]  # a sigmoid is a tanh of half its argument
+    fed = np.take(np.multiply(w["input"].T, halves, order="C"), inputs, axis=1)
+    own_weights = w["state"].T * halves
+    going = (~first).astype(np.float32)
+    states = np.ones((h + 1, *inputs.shape), np.float32)
+    state = np.ascontiguousarray(state.T)
     for t in range(len(inputs)):
-        state = np.where(first[t][:, None], np.float32(0), state)
-        states[t] = state
-        own = state @ w["state"]
-        gates = _sigmoid(fed[t, :, :2 * h] + own[:, :2 * h])
-        new = np.tanh(fed[t, :, 2 * h:] + gates[:, h:] * own[:, 2 * h:])
+        state = np.multiply(state, going[t], out=states[:h, t])
+        own = own_weights @ state
+        gates = own[:2 * h] + fed[:2 * h, t]
+        np.tanh(gates, out=gates)
+        gates *= np.float32(0.5)
+        gates += np.float32(0.5)
+        new = gates[h:] * own[2 * h:]
+        new += fed[2 * h:, t]
+        np.tanh(new, out=new)
         if keep is not None:
-            keep.append((gates, new, own[:, 2 * h:]))
-        state = new + gates[:, :h] * (state - new)
-    return states, state
+            keep.append((gates, new, own[2 * h:]))
+        state = state - new
+        state *= gates[:h]
+        state += new
+    return states, state.T
+
 
+def _groups(shape: Shape, tokens: np.ndarray) -> np.ndarray:
+    """Each token's class among the outputs."""
+    return np.where(tokens < shape.frequent, tokens // shape.class_size, tokens - shape.frequent + shape.frequent_classes)
+
+
+def _output_weights(w: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the classes, and of the words in each, as (.., outputs, hidden + 1): biases are the last column."""
+    return (np.vstack([w["class"], w["class_bias"]]).T.copy(),
+            np.concatenate([w["word"], w["word_bias"][:, None]], axis=1).transpose(0, 2, 1).copy())
+
+
+def _sorted_places(group: np.ndarray, real: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the real tokens of the first ``classes`` classes, sorted by class, and where each class starts."""
+    group = np.where(real, group, classes).astype(np.int16)
+    order = np.argsort(group, kind="stable")
+    edges = np.searchsorted(group[order], np.arange(classes + 1))
+    return order[:edges[-1]], edges
 
-def _errors(logits: np.ndarray, chosen: np.ndarray, count: int) -> np.ndarray:
-    """Each output's probability, less one where it was right, as a share of ``count`` tokens (in place)."""
-    logits -= logits.max(axis=1, keepdims=True)
+
+def _exp(logits: np.ndarray) -> np.ndarray | float:
+    """Exponentials in place, and what was taken off first: each token's largest, but only where some could overflow or vanish."""
+    largest = 0.0
+    if logits.size and max(logits.max(), -logits.min()) > 60:
+        largest = logits.max(axis=0)
+        logits -= largest
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    logits[np.arange(len(chosen)), chosen] -= 1
-    logits /= count
-    return logits
+    return largest
+
 
+def _errors(logits: np.ndarray, chosen: np.ndarray, share: np.ndarray | np.float32) -> np.ndarray:
+    """Each output's probability, less one where it was right, times the token's share of the loss (in place).
 
-def _added_rows(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct row numbers, and the sum of the values of each."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    start = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[start], np.add.reduceat(values[order], start)
+    Outputs are the first axis, tokens the second.
+    """
+    _exp(logits)
+    logits *= share / logits.sum(axis=0)
+    logits[chosen, np.arange(len(chosen))] -= share
+    return logits
 
 
 def _log_chosen(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Log-probability of one output per row."""
-    logits -= logits.max()
-    own = logits[np.arange(len(chosen)), chosen]
-    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+    """Log-probability of one output (first axis) per token (second axis)."""
+    own = logits[chosen, np.arange(len(chosen))]
+    return own - _exp(logits) - np.log(logits.sum(axis=0))
 
 
 def log_likelihoods(w: Weights, shape: Shape, docs: list[np.ndarray], count: int = 256, window: int = 32) -> np.ndarray:
@@ -130,22 +168,21 @@ def log_likelihoods(w: Weights, shape: Shape, docs: list[np.ndarray], count: int
     if not docs:
         return total
     tokens, owner, first = _streams(docs, count)
+    classes, words = _output_weights(w)
     state = np.zeros((tokens.shape[1], shape.hidden), np.float32)
-    for at in range(0, len(tokens), window):
-        active = int((owner[at] >= 0).sum())  # the lanes that have not ended
-        part, state = (slice(at, at + window), slice(0, active)), state[:active]
+    for part in _windows(owner, count * window):
+        state = state[part[1]]
         states, state = _read(w, tokens[part], first[part], state)
-        real = owner[part] >= 0
-        seen, token, doc = states[real], tokens[part][real], owner[part][real]
-        group = np.where(token < shape.frequent, token // shape.class_size, token - shape.frequent + shape.frequent_classes)
-        found = _log_chosen(seen @ w["class"] + w["class_bias"], group)
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(shape.frequent_classes + 1))
-        for c in range(shape.frequent_classes):
-            rows = order[edges[c]:edges[c + 1]]
-            if len(rows):
-                found[rows] += _log_chosen(seen[rows] @ w["word"][c] + w["word_bias"][c], token[rows] % shape.class_size)
-        total += np.bincount(doc, found, len(docs))
+        real, group = owner[part] >= 0, _groups(shape, tokens[part])
+        flat, group = states.reshape(len(states), -1), group.ravel()
+        found = np.concatenate([_log_chosen(classes @ flat[:, i:i + BLOCK], group[i:i + BLOCK]) for i in range(0, len(group), BLOCK)])
+        order, edges = _sorted_places(group, real.ravel(), shape.frequent_classes)
+        seen, inner = flat[:, order], tokens[part].ravel()[order] % shape.class_size
+        for c in np.flatnonzero(np.diff(edges)):
+            rows = slice(edges[c], edges[c + 1])
+            found[order[rows]] += _log_chosen(words[c] @ seen[:, rows], inner[rows])
+        real = real.ravel()
+        total += np.bincount(owner[part].ravel()[real], found[real], len(docs))
     return total
 
 
@@ -153,38 +190,50 @@ def _gradients(w: Weights, shape: Shape, tokens: np.ndarray, real: np.ndarray, f
     """Gradients of the mean loss over one window, cut off at its start, and the state after it."""
     h, kept = shape.hidden, []
     states, after = _read(w, tokens, first, state, kept)
-    g = {k: np.zeros_like(v) for k, v in w.items()}
-    seen, token = states[real], tokens[real]
-    n = max(1, len(token))
-    group = np.where(token < shape.frequent, token // shape.class_size, token - shape.frequent + shape.frequent_classes)
-    error = _errors(seen @ w["class"] + w["class_bias"], group, n)
-    g["class"], g["class_bias"] = seen.T @ error, error.sum(axis=0)
-    back = error @ w["class"].T
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(shape.frequent_classes + 1))
+    classes, words = _output_weights(w)
+    flat, group = states.reshape(h + 1, -1), _groups(shape, tokens).ravel()
+    real = real.ravel()
+    most = np.float32(1 / max(1, real.sum()))
+    share = real * most
+    d_classes, d_words = np.zeros_like(classes), np.zeros_like(words)
+    outer = np.empty((h, tokens.size), np.float32)
+    for i in range(0, len(group), BLOCK):
+        block = slice(i, i + BLOCK)
+        error = _errors(classes @ flat[:, block], group[block], share[block])
+        d_classes += error @ flat[:, block].T
+        outer[:, block] = w["class"] @ error
+    order, edges = _sorted_places(group, real, shape.frequent_classes)
+    seen, inner = flat[:, order], tokens.ravel()[order] % shape.class_size
+    back = np.empty((h, len(order)), np.float32)
     for c in np.flatnonzero(np.diff(edges)):
-        rows = order[edges[c]:edges[c + 1]]
-        inner = _errors(seen[rows] @ w["word"][c] + w["word_bias"][c], token[rows] % shape.class_size, n)
-        g["word"][c], g["word_bias"][c] = seen[rows].T @ inner, inner.sum(axis=0)
-        back[rows] += inner @ w["word"][c].T
-    outer = np.zeros_like(states)
-    outer[real] = back
-    carry = np.zeros_like(state)
-    fed = np.empty((*tokens.shape, 3 * h), np.float32)
+        rows = slice(edges[c], edges[c + 1])
+        error = _errors(words[c] @ seen[:, rows], inner[rows], most)
+        np.matmul(error, seen[:, rows].T, out=d_words[c])
+        back[:, rows] = w["word"][c] @ error
+    outer[:, order] += back
+    outer = outer.reshape(h, *tokens.shape)
+    going = (~first).astype(np.float32)
+    carry = np.zeros((h, tokens.shape[1]), np.float32)
+    slopes = np.empty((4 * h, *tokens.shape), np.float32)  # what is read, then both gates, then the own state
     for t in range(len(tokens) - 1, -1, -1):
         gates, new, own = kept[t]
-        update, reset, before = gates[:, :h], gates[:, h:], states[t]
-        d_new = carry * (1 - update) * (1 - new * new)
-        d_update = carry * (before - new) * update * (1 - update)
-        d_reset = d_new * own * reset * (1 - reset)
-        fed[t] = np.concatenate([d_update, d_reset, d_new], axis=1)
-        d_own = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
-        g["state"] += before.T @ d_own
-        carry = carry * update + d_own @ w["state"].T + outer[t]
-        carry[first[t]] = 0
-    read, sums = _added_rows(tokens.ravel(), fed.reshape(-1, 3 * h))
-    g["input"][read] = sums
-    return g, after
+        slope = slopes[:, t]
+        passed = carry * gates[:h]
+        np.multiply(carry - passed, 1 - new * new, out=slope[:h])
+        np.multiply(carry, states[:h, t] - new, out=slope[h:2 * h])
+        np.multiply(slope[:h], own, out=slope[2 * h:3 * h])
+        slope[h:3 * h] *= gates - gates * gates
+        np.multiply(slope[:h], gates[h:], out=slope[3 * h:])
+        carry = w["state"] @ slope[h:]
+        carry += passed
+        carry += outer[:, t]
+        carry *= going[t]
+    slopes, read = slopes.reshape(4 * h, -1), tokens.ravel()
+    d_input = np.empty(w["input"].shape[::-1], np.float32)
+    for i in range(3 * h):
+        d_input[i - h] = np.bincount(read, slopes[i], len(w["input"]))
+    return {"input": d_input.T, "state": flat[:h] @ slopes[h:].T, "class": d_classes[:, :h].T, "class_bias": d_classes[:, h],
+            "word": d_words[:, :, :h].transpose(0, 2, 1), "word_bias": d_words[:, :, h]}, after
 
 
 def train(w: Weights, shape: Shape, docs: list[np.ndarray], count: int = 256, window: int = 20, rate: float = 0.02) -> tuple[Weights, int]:
@@ -193,11 +242,12 @@ def train(w: Weights, shape: Shape, docs: list[np.ndarray], count: int = 256, wi
     Every document is read to its end.  A window with few lanes left makes a step that is smaller by
     its share of tokens, so that each token weighs the same and the ends of long documents do not mislead.
     """
-    w = {k: v.copy() for k, v in w.items()}
     if not docs:
         return w, 0
+    flat = np.concatenate([v.ravel() for v in w.values()])
+    w = {k: part.reshape(v.shape) for (k, v), part in zip(w.items(), np.split(flat, np.cumsum([v.size for v in w.values()])[:-1]))}
     tokens, owner, first = _streams(docs, count)
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
+    mean, square = np.zeros_like(flat), np.zeros_like(flat)
     state = np.zeros((tokens.shape[1], shape.hidden), np.float32)
     for step, at in enumerate(range(0, len(tokens), window), 1):
         active = int((owner[at] >= 0).sum())  # the lanes that have not ended
@@ -205,9 +255,20 @@ def train(w: Weights, shape: Shape, docs: list[np.ndarray], count: int = 256, wi
         real = owner[part] >= 0
         g, state = _gradients(w, shape, tokens[part], real, first[part], state)
         weight = rate * float(real.sum()) / (count * window)
-        scale = min(1.0, 1.0 / (float(np.sqrt(sum((x * x).sum() for x in g.values()))) + 1e-9))
-        for k, x in g.items():
-            mean[k] += 0.1 * (x * scale - mean[k])
-            square[k] += 0.01 * ((x * scale) ** 2 - square[k])
-            w[k] -= weight * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-6)
+        slope = np.concatenate([g[k].ravel() for k in w])
+        slope *= 0.1 * min(1.0, 1.0 / (float(np.sqrt(slope @ slope)) + 1e-9))
+        for start in range(0, len(flat), 16_384):  # blocks that stay in the processor's cache
+            block = slice(start, start + 16_384)
+            x, m, q = slope[block], mean[block], square[block]
+            m *= 0.9
+            m += x
+            x *= x  # the square of a tenth is the hundredth that the mean of squares takes
+            q *= 0.99
+            q += x
+            np.sqrt(q, out=x)
+            x *= (1 - 0.99 ** step) ** -0.5
+            x += 1e-6
+            np.divide(m, x, out=x)
+            x *= weight / (1 - 0.9 ** step)
+            flat[block] -= x
     return w, int((owner >= 0).sum())

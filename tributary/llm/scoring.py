@@ -13,6 +13,7 @@ class's share of new words and the probability of its spelling.
 
 from __future__ import annotations
 
+import math
 import pickle
 import zlib
 from collections import Counter
@@ -87,11 +88,11 @@ class Spelling:
 
     def _next(self, gram: bytes) -> float:
         shorter = self._next(gram[1:]) if len(gram) > 1 else 1 / 256
-        return (self.counts[gram] + 4 * shorter) / (self.after[gram[:-1]] + 4)
+        return (self.counts.get(gram, 0) + 4 * shorter) / (self.after.get(gram[:-1], 0) + 4)
 
     def log10(self, word: bytes) -> float:
         letters = b" " + word + b" "
-        return sum(np.log10(self._next(letters[max(0, i - SPELLING_ORDER + 1):i + 1])) for i in range(1, len(letters)))
+        return sum(math.log10(self._next(letters[max(0, i - SPELLING_ORDER + 1):i + 1])) for i in range(1, len(letters)))
 
 
 def learn_spelling(counts: DataFrame, most: int = 200_000) -> Spelling:
